@@ -41,26 +41,35 @@ def build_session(master: str | None = None, app_name: str = "sensorcast",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables, stream checkpoints and lineage cuts.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session
-    without one gets a fresh private folder, since there every task shares
-    the same disk.
+    It is the cluster's ``spark.checkpoint.dir``, read from the session.
+    Only a local-mode session without one gets a fresh private folder, since
+    there every task shares the same disk.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
-    if not current:
+    configured = sc.getConf().get("spark.checkpoint.dir")
+    if not configured:
         try:
-            current = spark.conf.get("spark.checkpoint.dir")
+            configured = spark.conf.get("spark.checkpoint.dir")
         except Exception:
-            current = None
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    local = tempfile.mkdtemp(prefix="sensorcast-")
-    sc.setCheckpointDir(local)
-    return local
+            configured = None
+    if not configured and sc.getCheckpointDir():
+        configured = sc.getCheckpointDir()
+    if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        configured = tempfile.mkdtemp(prefix="sensorcast-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return _local_path(configured.rstrip("/"))
+
+
+def _local_path(path: str) -> str:
+    """Drops a ``file:`` scheme so local folders work with ``os`` calls too."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
