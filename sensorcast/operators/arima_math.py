@@ -68,17 +68,29 @@ def residuals(y: np.ndarray, c: np.ndarray, m: np.ndarray, start: int | None = N
     if len(m) == 1 or not np.any(m[1:]):
         return u
     taps = [(k, float(m[k])) for k in range(1, len(m)) if m[k] != 0.0]
+    if max(k for k, _ in taps) >= n:
+        taps = [(k, mk) for k, mk in taps if k < n]
     ul = u.tolist()
+    # e[t - k] with t < k reads the still-zero tail of the list, the zero start.
     e = [0.0] * n
-    for t in range(t0, n):
-        acc = ul[t]
-        for k, mk in taps:
-            if t >= k:
+    if len(taps) == 1:
+        (k1, m1), = taps
+        for t in range(t0, n):
+            e[t] = ul[t] - m1 * e[t - k1]
+    elif len(taps) == 2:
+        (k1, m1), (k2, m2) = taps
+        for t in range(t0, n):
+            e[t] = ul[t] - m1 * e[t - k1] - m2 * e[t - k2]
+    else:
+        for t in range(t0, n):
+            acc = ul[t]
+            for k, mk in taps:
                 acc -= mk * e[t - k]
-        if acc != acc or abs(acc) > 1e12:
-            return np.full(n, np.inf)
-        e[t] = acc
-    return np.asarray(e)
+            e[t] = acc
+    out = np.asarray(e)
+    if not np.all(np.isfinite(out)) or np.max(np.abs(out)) > 1e12:
+        return np.full(n, np.inf)
+    return out
 
 
 @dataclass

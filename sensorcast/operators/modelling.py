@@ -54,6 +54,23 @@ def ship_package(spark: SparkSession) -> None:
     sc._sensorcast_shipped = True
 
 
+def model_partitions(spark: SparkSession) -> int:
+    """Partitions for the per-series model steps.
+
+    Their input is small (one row per day) but each series costs seconds of
+    arithmetic, so the work is spread over a fixed multiple of the cluster's
+    cores; ``sensorcast.model.partitions`` overrides it.  Adaptive execution
+    never merges partitions of an explicit repartition, so it cannot fold
+    every series into one task.
+    """
+    configured = spark.conf.get("sensorcast.model.partitions", None)
+    return int(configured) if configured else max(1, spark.sparkContext.defaultParallelism * 8)
+
+
+def _by_series(df: DataFrame, n: int) -> DataFrame:
+    return df.repartition(n, "city")
+
+
 def _orders(row) -> tuple[tuple, tuple]:
     return tuple(int(v) for v in row["order"]), tuple(int(v) for v in row["seasonal_order"])
 
@@ -91,9 +108,11 @@ def fit_models(series: DataFrame, orders: DataFrame) -> DataFrame:
     ``series`` is ``(city, day, value)``; ``orders`` is ``(city, order,
     seasonal_order)``.  A fit that fails is a row with status 'failed'.
     """
-    ship_package(series.sparkSession)
-    return (series.select("city", "day", "value").groupBy("city")
-            .cogroup(orders.select("city", "order", "seasonal_order").groupBy("city"))
+    spark = series.sparkSession
+    ship_package(spark)
+    n = model_partitions(spark)
+    return (_by_series(series.select("city", "day", "value"), n).groupBy("city")
+            .cogroup(_by_series(orders.select("city", "order", "seasonal_order"), n).groupBy("city"))
             .applyInPandas(_fit_group, FIT_SCHEMA))
 
 
@@ -106,8 +125,10 @@ def _search_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def search_orders(train: DataFrame) -> DataFrame:
     """Stepwise order search per series on its training days (period 7, p and q up to 3)."""
-    ship_package(train.sparkSession)
-    return train.select("city", "day", "value").groupBy("city").applyInPandas(_search_group, SEARCH_SCHEMA)
+    spark = train.sparkSession
+    ship_package(spark)
+    return (_by_series(train.select("city", "day", "value"), model_partitions(spark))
+            .groupBy("city").applyInPandas(_search_group, SEARCH_SCHEMA))
 
 
 def _walk(values: np.ndarray, n_train: int, order, seasonal):
@@ -136,9 +157,11 @@ def _walk_group(split: pd.DataFrame, orders: pd.DataFrame) -> pd.DataFrame:
 def walk_forward(split: DataFrame, orders: DataFrame) -> DataFrame:
     """Fits on the training days, then predicts each test day one step ahead,
     absorbing the actual after each prediction with coefficients frozen."""
-    ship_package(split.sparkSession)
-    return (split.select("city", "day", "value", "segment").groupBy("city")
-            .cogroup(orders.select("city", "order", "seasonal_order").groupBy("city"))
+    spark = split.sparkSession
+    ship_package(spark)
+    n = model_partitions(spark)
+    return (_by_series(split.select("city", "day", "value", "segment"), n).groupBy("city")
+            .cogroup(_by_series(orders.select("city", "order", "seasonal_order"), n).groupBy("city"))
             .applyInPandas(_walk_group, WALK_SCHEMA))
 
 
@@ -182,9 +205,11 @@ def validate(split: DataFrame, incumbents: DataFrame) -> DataFrame:
     picks a winner by the replacement margin and gates it on its last three
     one-step errors.  Winner, orders, error and predictions are kept only on a pass.
     """
-    ship_package(split.sparkSession)
-    return (split.select("city", "day", "value", "segment").groupBy("city")
-            .cogroup(incumbents.select("city", "order", "seasonal_order").groupBy("city"))
+    spark = split.sparkSession
+    ship_package(spark)
+    n = model_partitions(spark)
+    return (_by_series(split.select("city", "day", "value", "segment"), n).groupBy("city")
+            .cogroup(_by_series(incumbents.select("city", "order", "seasonal_order"), n).groupBy("city"))
             .applyInPandas(_validate_group, VALIDATION_SCHEMA))
 
 
@@ -251,10 +276,12 @@ def advance_models(series: DataFrame, models: DataFrame) -> DataFrame:
     days; ``models`` are Production rows with orders, params, ``last_day``
     and ``last_value``.  The cutoff day takes the model's stored value.
     """
-    ship_package(series.sparkSession)
-    return (series.select("city", "day", "value").groupBy("city")
-            .cogroup(models.select("city", "model_name", "version", "order", "seasonal_order", "params",
-                                   "last_day", "last_value", "status").groupBy("city"))
+    spark = series.sparkSession
+    ship_package(spark)
+    n = model_partitions(spark)
+    cols = ["city", "model_name", "version", "order", "seasonal_order", "params", "last_day", "last_value", "status"]
+    return (_by_series(series.select("city", "day", "value"), n).groupBy("city")
+            .cogroup(_by_series(models.select(*cols), n).groupBy("city"))
             .applyInPandas(_advance_group, ADVANCE_SCHEMA))
 
 
