@@ -8,25 +8,27 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # An ISO-8601 local date-time: date, 'T' or a space, hh:mm with optional
-# seconds and fraction, then an optional offset that is ignored.
-ISO_LOCAL_DATETIME = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)"
-                      r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$")
+# seconds and fraction, then an optional offset that is ignored.  Group 1 is
+# the wall-clock part.
+ISO_LOCAL_DATETIME = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)"
+                      r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$")
 # A plain decimal: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^([+-]?[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?)$"
 EXPORT_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def lenient_timestamp(text: Column) -> Column:
-    """Local wall-clock time of an ISO-8601 date-time; anything else is null."""
-    wall = F.concat(F.regexp_extract(text, ISO_LOCAL_DATETIME, 1), F.lit("T"),
-                    F.regexp_extract(text, ISO_LOCAL_DATETIME, 2))
-    return F.when(text.rlike(ISO_LOCAL_DATETIME), wall.try_cast("timestamp_ntz"))
+    """Local wall-clock time of an ISO-8601 date-time; anything else is null.
+
+    One regular-expression pass extracts the wall-clock part (empty when the
+    text does not match), and the cast turns empty or impossible dates into null.
+    """
+    return F.regexp_extract(text, ISO_LOCAL_DATETIME, 1).try_cast("timestamp_ntz")
 
 
 def lenient_number(text: Column) -> Column:
     """A decimal number with surrounding spaces ignored; other text, NaN included, is null."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
+    return F.regexp_extract(F.trim(text), DECIMAL_TEXT, 1).try_cast("double")
 
 
 def strict_date_midnight(text: Column, what: str = "datetime") -> Column:

@@ -65,8 +65,7 @@ def fill_forward_backward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean daily readings of every city's raw logs, as appended to the readings table."""
-    return cleaning.clean_history(logs.parse_fields(logs.loadable_lines(_lines(spark, data_dir)))
-                                  .where("timestamp IS NOT NULL"))
+    return cleaning.clean_history(logs.value_lines(_lines(spark, data_dir)))
 
 
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,15 @@ def parse_fields(lines: DataFrame) -> DataFrame:
             .withColumn("value", lenient_number(F.get(F.col("f"), 7))))
 
 
+def value_lines(lines: DataFrame) -> DataFrame:
+    """Parsed selected lines that can carry a value (time parses, field 7 present).
+
+    A line with a field 7 has eight fields, so its file is never rejected:
+    the history load needs no per-file check, and reads the table once.
+    """
+    return parse_fields(select_history_files(lines))
+
+
 def extract_fields(lines: DataFrame) -> DataFrame:
     """Long readings of the loaded files; lines whose time does not parse drop."""
     return (parse_fields(loadable_lines(lines))
