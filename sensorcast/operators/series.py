@@ -79,7 +79,9 @@ def readings_since(readings: DataFrame, models: DataFrame, keys=KEYS) -> DataFra
     to daily sums first (skew-free partial aggregates); readings at exactly
     midnight are summed apart so the cutoff day can leave them out.  The
     cutoff day anchors the interpolation with its mean or, failing that, the
-    model's ``last_value``; only later days are returned.
+    model's ``last_value``; only later days are returned, and a series with
+    no later day gives none.  After the one join with the small model table,
+    every step is a window over the series' daily rows.
     """
     t = finite(F.col("temperature"))
     at_midnight = F.col("timestamp") == F.to_date("timestamp").cast("timestamp_ntz")
@@ -88,16 +90,18 @@ def readings_since(readings: DataFrame, models: DataFrame, keys=KEYS) -> DataFra
              .agg(F.sum(t).alias("s"), F.count(F.lit(1)).alias("n"),
                   F.sum(F.when(at_midnight, t).otherwise(F.lit(0.0))).alias("s0"),
                   F.count_if(at_midnight).alias("n0")))
-    joined = daily.join(models.select(*keys, "version", "last_day", "last_value"), keys)
+    cut = models.select(*keys, "version", "last_day", "last_value")
+    joined = daily.join(cut, keys).where(F.col("day") >= F.col("last_day"))
     mean = (F.when(F.col("day") > F.col("last_day"), F.col("s") / F.col("n"))
             .when(F.col("n") > F.col("n0"), (F.col("s") - F.col("s0")) / (F.col("n") - F.col("n0"))))
-    after = joined.where(F.col("day") >= F.col("last_day")).select(*keys, "version", "day", "last_day", mean.alias("value"))
-    after = after.where(F.col("value").isNotNull())
-    has_new = after.where(F.col("day") > F.col("last_day")).select(*keys).distinct()
-    anchors = models.join(has_new, keys, "left_semi").select(
-        *keys, "version", F.col("last_day").alias("day"), "last_day", F.col("last_value").alias("value"))
-    # The cutoff day's own mean, when it has one, replaces the stored last value.
-    points = anchors.join(after.where(F.col("day") == F.col("last_day")).select(*keys, F.lit(1).alias("_seen")),
-                          keys, "left_anti").unionByName(after.join(has_new, keys, "left_semi"))
-    filled = interpolate_days(points.select(*keys, "version", "day", "last_day", "value"), keys + ["version", "last_day"])
+    observed = (joined.select(*keys, "version", "last_day", "day", mean.alias("value"), F.lit(False).alias("_anchor"))
+                .where(F.col("value").isNotNull()))
+    anchors = cut.select(*keys, "version", "last_day", F.col("last_day").alias("day"),
+                         F.col("last_value").alias("value"), F.lit(True).alias("_anchor"))
+    whole = Window.partitionBy(*keys)
+    points = (observed.unionByName(anchors)
+              .withColumn("_last", F.max("day").over(whole))
+              .withColumn("_seen_cut", F.max(F.when(~F.col("_anchor") & (F.col("day") == F.col("last_day")), 1)).over(whole))
+              .where((F.col("_last") > F.col("last_day")) & ~(F.col("_anchor") & F.col("_seen_cut").isNotNull())))
+    filled = interpolate_days(points.select(*keys, "version", "last_day", "day", "value"), keys + ["version", "last_day"])
     return filled.where(F.col("day") > F.col("last_day")).select(*keys, "version", "day", "value", "is_imputed")
