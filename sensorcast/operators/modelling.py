@@ -43,6 +43,11 @@ def ship_package(spark: SparkSession) -> None:
         return
     pkg = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     folder = run_folder(spark, "pyfiles")
+    if "://" in folder:
+        # addPyFile serves the archive from the driver to every executor, so
+        # on a remote shared folder the archive is built on the driver's disk.
+        import tempfile
+        folder = tempfile.mkdtemp(prefix="sensorcast-pyfiles-")
     target = os.path.join(folder, "sensorcast.zip")
     with zipfile.ZipFile(target, "w") as zf:
         for root, _, files in os.walk(pkg):

@@ -65,8 +65,9 @@ def observed_daily_temperature(readings: DataFrame) -> DataFrame:
 def forecast_vs_actual(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     """Every published forecast with a city beside the observed mean of its date."""
     fc = forecasts.where(F.col("city").isNotNull())
-    actual = observed_daily_temperature(readings.join(fc.select("city").distinct(), "city", "left_semi"))
-    j = fc.join(actual, ["city", "forecast_date"], "left")
+    # Reduce the readings to daily means before joining: the join is then on
+    # (city, day), which no hot city can skew.
+    j = fc.join(observed_daily_temperature(readings), ["city", "forecast_date"], "left")
     return j.select("id", "city", "forecast_date",
                     F.datediff("forecast_date", F.to_date("created_at")).cast("int").alias("lead_days"),
                     "predicted_temperature", "actual",

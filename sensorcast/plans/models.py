@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import modelling, registry, series
 from ..schemas import MODEL_NAME, read_table
+from ..session import shared_dir
 from ..sources import tables
 
 
@@ -61,9 +62,16 @@ def validate_models(spark: SparkSession, data_dir: str, start_time=None) -> Data
     return modelling.validation_run_rows(_validation_results(spark, data_dir), start_time)
 
 
+def validation_predictions(spark: SparkSession, data_dir: str, start_time=None) -> DataFrame:
+    """The winner's one-step predictions on each passed run's test days, beside the actuals."""
+    results = _validation_results(spark, data_dir)
+    return modelling.validation_predictions(results, modelling.validation_run_rows(results, start_time))
+
+
 def log_validation_runs(spark: SparkSession, data_dir: str, runs_root: str, predictions_root: str,
                         start_time=None) -> DataFrame:
     """Runs validation once, appends the run rows and the winners' predictions, returns the runs."""
+    shared_dir(spark)
     results = _validation_results(spark, data_dir).checkpoint()
     runs = modelling.validation_run_rows(results, start_time).checkpoint()
     runs.write.mode("append").parquet(runs_root)
@@ -85,6 +93,7 @@ def train_models(spark: SparkSession, data_dir: str, created_at=None, model_name
 def register_and_promote(new_versions: DataFrame, versions_root: str, promotions_root: str) -> None:
     """Appends new versions and a promotion of each ready one, which makes it
     Production and leaves the previous one Archived."""
+    shared_dir(new_versions.sparkSession)
     staged = new_versions.checkpoint()
     staged.write.mode("append").parquet(versions_root)
     (staged.where(F.col("status") == "ready")
@@ -113,6 +122,7 @@ def predict_forecasts(spark: SparkSession, data_dir: str, created_at=None) -> Da
 
 def publish_forecasts(spark: SparkSession, data_dir: str, forecasts_root: str, created_at=None) -> DataFrame:
     """Appends one forecast batch per city to the forecasts table and returns it."""
+    shared_dir(spark)
     batch = predict_forecasts(spark, data_dir, created_at).checkpoint()
     tables.append_forecasts(batch.drop("id"), forecasts_root)
     return batch
