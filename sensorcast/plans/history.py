@@ -34,8 +34,13 @@ def accepted_metric_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One wide row per city and instant, duplicates averaged."""
-    return cleaning.pivot_metrics(accepted_metric_readings(spark, data_dir))
+    """One wide row per city and instant, duplicates averaged.
+
+    Only numbers reach the pivot, and a line holding one has eight fields,
+    so its file is never rejected: the raw table is read once, without the
+    per-file check.
+    """
+    return cleaning.pivot_metrics(cleaning.accepted_metrics(logs.value_lines(_lines(spark, data_dir))))
 
 
 def daily_metric_means(spark: SparkSession, data_dir: str) -> DataFrame:
