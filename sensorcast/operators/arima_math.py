@@ -239,7 +239,7 @@ def choose_differencing(y: np.ndarray, s: int, max_d: int = 2, max_D: int = 1,
 
 
 def stepwise_search(y, s: int = 7, max_p: int = 3, max_q: int = 3, max_P: int = 2, max_Q: int = 2,
-                    max_order: int = 5, max_models: int = 60):
+                    max_order: int = 5):
     """Stepwise order search (Hyndman and Khandakar, 2008) starting from p = q = 0.
 
     Every candidate is scored on the same days, so AICs compare.  Failed
@@ -255,7 +255,7 @@ def stepwise_search(y, s: int = 7, max_p: int = 3, max_q: int = 3, max_P: int =
         if key in seen:
             return seen[key]
         ok = (0 <= p <= max_p and 0 <= q <= max_q and 0 <= P <= max_P and 0 <= Q <= max_Q
-              and p + q + P + Q <= max_order and len(seen) < max_models)
+              and p + q + P + Q <= max_order)
         if not ok:
             return math.inf
         f = fit(y, (p, d, q), (P, D, Q, s), start=start)
@@ -273,7 +273,7 @@ def stepwise_search(y, s: int = 7, max_p: int = 3, max_q: int = 3, max_P: int =
              (1, 0, 0, 0), (-1, 0, 0, 0), (0, 1, 0, 0), (0, -1, 0, 0), (1, 1, 0, 0), (-1, -1, 0, 0),
              (1, -1, 0, 0), (-1, 1, 0, 0)]
     improved = True
-    while improved and len(seen) < max_models:
+    while improved:
         improved = False
         for mv in moves:
             cand = tuple(b + v for b, v in zip(best, mv))
