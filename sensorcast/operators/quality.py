@@ -106,7 +106,8 @@ def monthly_coverage(series: DataFrame) -> DataFrame:
 
 def late_arrivals(payloads: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Per city and day of receipt, deliveries that landed more than the threshold late."""
-    delay = F.unix_micros(F.col("landed_at").cast("timestamp")) - F.unix_micros(F.col("received_at").cast("timestamp"))
+    # Wall-clock difference of the two local times, independent of any time zone.
+    delay = F.expr("timestampdiff(MICROSECOND, received_at, landed_at)")
     late = payloads.where(F.col("city").isNotNull() & (delay > F.lit(threshold_seconds * 1_000_000)))
     return late.groupBy("city", F.to_date("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_late"),

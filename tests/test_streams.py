@@ -85,3 +85,40 @@ def test_log_stream_equals_the_batch_history_load(spark, data_root, tmp_path):
     expected = cleaning.clean_history(logs.parse_fields(logs.loadable_lines(lines)).where("timestamp IS NOT NULL"))
     assert_same_rows(log_stream.published_history(spark, work), expected.toPandas(), tol=1e-9)
     assert_same_rows(log_stream.rejected_so_far(spark, work), logs.rejected_files(lines).toPandas())
+
+
+def test_forecast_stream_emits_once_per_new_day(spark, tmp_path):
+    import datetime as dt
+    from sensorcast.streaming import forecasts
+
+    T = dt.datetime
+    D = dt.date
+    models = spark.createDataFrame(
+        [("X", "m", 1, [1, 0, 0], [0, 0, 0, 7], [0.5], D(2024, 3, 3), 16.0, "ready")],
+        "city string, model_name string, version int, order array<int>, seasonal_order array<int>, "
+        "params array<double>, last_day date, last_value double, status string")
+    history = spark.createDataFrame([("X", D(2024, 3, 1), 1.0), ("X", D(2024, 3, 2), 2.0), ("X", D(2024, 3, 3), 16.0)],
+                                    "city string, day date, value double")
+    schema = "city string, received_at timestamp_ntz, landed_at timestamp_ntz, payload string"
+
+    # Made-up weather payloads landing in three files.
+    def payload(temp):
+        return '{"main":{"temp":%s,"humidity":50}}' % temp
+
+    batches = [
+        [("X", T(2024, 3, 4, 9), T(2024, 3, 4, 9, 1), payload(10.0))],
+        [("X", T(2024, 3, 4, 9), T(2024, 3, 4, 12), payload(10.0))],
+        [("X", T(2024, 3, 5, 9), T(2024, 3, 5, 9, 1), payload(6.0))],
+    ]
+    staged, landing = str(tmp_path / "staged"), str(tmp_path / "landing")
+    for i, rows in enumerate(batches, start=1):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{staged}/part{i}")
+    _copy_parts(spark, staged, landing, [1, 2, 3])
+    work, cp = str(tmp_path / "work"), str(tmp_path / "cp")
+    forecasts.stream_forecasts_to_table(spark, landing, models, history, work, cp, max_files=1)
+    out = forecasts.emitted_forecasts(spark, work).orderBy("batch_id", "forecast_date").collect()
+    assert [r["batch_id"] for r in out] == [0, 0, 0, 2, 2, 2]
+    assert [r["predicted_temperature"] for r in out[:3]] == [5.0, 2.5, 1.25]
+    assert [r["forecast_date"] for r in out[3:]] == [D(2024, 3, 6), D(2024, 3, 7), D(2024, 3, 8)]
+    assert [r["predicted_temperature"] for r in out[3:]] == [3.0, 1.5, 0.75]
+    assert {r["created_at"] for r in out[3:]} == {T(2024, 3, 5, 9)}
