@@ -13,20 +13,15 @@ from ..schemas import LOG_METRIC_NAMES, METRIC_RANGES
 from ..sources import logs
 
 
-def _count_if(cond) -> F.Column:
-    return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0))).cast("bigint")
-
-
 def log_quality_report(lines: DataFrame) -> DataFrame:
     """Per selected file: lines, short lines, bad times, other metrics, bad values,
     repeated lines and single values outside the daily ranges.
 
-    Defects depend only on the line text, so identical lines are counted once
-    per file first and weighted by their multiplicity.
+    Defect flags are computed on each line where it is read.  Repeats are
+    counted on a 128-bit fingerprint of the line text (two 64-bit hashes and
+    the length), so the shuffle carries fixed-size keys instead of raw text.
     """
-    distinct = (logs.select_history_files(lines)
-                .groupBy("city", "file_path", "line").agg(F.count(F.lit(1)).alias("n")))
-    parsed = logs.parse_fields(logs.field_counts(distinct))
+    parsed = logs.parse_fields(logs.field_counts(logs.select_history_files(lines)))
     accepted = F.col("value_type").isin(list(LOG_METRIC_NAMES))
     has_time = F.col("timestamp").isNotNull()
     v, vt = F.col("value"), F.col("value_type")
@@ -35,14 +30,30 @@ def log_quality_report(lines: DataFrame) -> DataFrame:
     outside = (((vt == "temperature") & ((v < t_lo) | (v > t_hi)))
                | ((vt == "humidity") & ((v < h_lo) | (v > h_hi)))
                | (vt.isin("P2", "P1") & (v < 0)))
-    return parsed.groupBy("city", "file_path").agg(
+
+    def flag(cond):
+        return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+
+    flags = parsed.select(
+        "city", "file_path",
+        F.xxhash64("line").alias("h1"), F.xxhash64(F.concat(F.lit("\u0001"), "line")).alias("h2"),
+        F.length("line").alias("len"),
+        flag(F.col("n_fields") < logs.LOG_FIELDS).alias("short"),
+        flag(~has_time).alias("bad_time"),
+        flag(has_time & (vt.isNull() | ~accepted)).alias("other_metric"),
+        flag(has_time & accepted & v.isNull()).alias("bad_value"),
+        flag(has_time & accepted & v.isNotNull() & outside).alias("out_of_range"))
+    cols = ["short", "bad_time", "other_metric", "bad_value", "out_of_range"]
+    per_text = flags.groupBy("city", "file_path", "h1", "h2", "len").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in cols])
+    return per_text.groupBy("city", "file_path").agg(
         F.sum("n").cast("bigint").alias("n_lines"),
-        _count_if(F.col("n_fields") < logs.LOG_FIELDS).alias("n_short"),
-        _count_if(~has_time).alias("n_bad_time"),
-        _count_if(has_time & (vt.isNull() | ~accepted)).alias("n_other_metric"),
-        _count_if(has_time & accepted & v.isNull()).alias("n_bad_value"),
+        F.sum("short").cast("bigint").alias("n_short"),
+        F.sum("bad_time").cast("bigint").alias("n_bad_time"),
+        F.sum("other_metric").cast("bigint").alias("n_other_metric"),
+        F.sum("bad_value").cast("bigint").alias("n_bad_value"),
         (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("n_repeated"),
-        _count_if(has_time & accepted & v.isNotNull() & outside).alias("n_out_of_range"),
+        F.sum("out_of_range").cast("bigint").alias("n_out_of_range"),
     )
 
 
