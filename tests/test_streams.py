@@ -5,7 +5,7 @@ import shutil
 import time
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from oracle import assert_same_rows
 from sensorcast.operators import cleaning
@@ -16,8 +16,7 @@ from sensorcast.streaming import logs as log_stream, observations as obs_stream
 
 def _land_in_parts(df, folder, n_parts, order_col):
     """Writes ``df`` as ``n_parts`` files in ``order_col`` order, one folder per part."""
-    ranked = df.withColumn("_part", F.ntile(n_parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(order_col)))
+    ranked = df.withColumn("_part", F.ntile(n_parts).over(Window.orderBy(order_col)))
     for part in range(1, n_parts + 1):
         ranked.where(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(f"{folder}/part{part}")
 
@@ -72,8 +71,7 @@ def test_log_stream_equals_the_batch_history_load(spark, data_root, tmp_path):
     lines = read_table(spark, data_dir, "raw_log_lines")
     staged = str(tmp_path / "lines-staged")
     # Land whole log files: each part holds complete files, in file-name order.
-    files = lines.select("file_path").distinct().withColumn(
-        "_part", F.ntile(3).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("file_path")))
+    files = lines.select("file_path").distinct().withColumn("_part", F.ntile(3).over(Window.orderBy("file_path")))
     parted = lines.join(files, "file_path")
     for p in (1, 2, 3):
         parted.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{staged}/part{p}")
