@@ -32,6 +32,16 @@ def interpolate_days(daily: DataFrame, keys=KEYS, value: str = "value") -> DataF
                          (F.col("_k") > 0).alias("is_imputed"))
 
 
+def chronological_order(df: DataFrame, time_col: str = "timestamp", keys=KEYS) -> DataFrame:
+    """Rows in series and time order inside each partition, with no shuffle.
+
+    Used before writes, so each Parquet file holds narrow key and time
+    ranges whose min/max statistics let later reads skip row groups; a total
+    ``orderBy`` is left to final presentation.
+    """
+    return df.sortWithinPartitions(*keys, time_col)
+
+
 def daily_temperature(readings: DataFrame, keys=KEYS) -> DataFrame:
     """Mean temperature per series and calendar day; every reading weighs the same."""
     known = readings.where(finite(F.col("temperature")).isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import registry, serving
-from ..operators.series import readings_since as since_op
+from ..operators.series import chronological_order, readings_since as since_op
 from ..schemas import MODEL_NAME, read_table
 
 
@@ -44,8 +44,8 @@ def publish_serving_tables(spark: SparkSession, data_dir: str, out_dir: str) ->
     Each dataset is written to a new folder; a dashboard reads the folders,
     never the source tables.
     """
-    recent = recent_readings(spark, data_dir)
-    batch = latest_forecast_batch(spark, data_dir)
+    recent = chronological_order(recent_readings(spark, data_dir))
+    batch = chronological_order(latest_forecast_batch(spark, data_dir), "forecast_date")
     recent.write.mode("overwrite").parquet(f"{out_dir}/recent_readings")
     batch.write.mode("overwrite").parquet(f"{out_dir}/latest_forecast_batch")
     serving.headline_metrics(_t(spark, data_dir, "sensor_data"), batch).write.mode("overwrite").parquet(
