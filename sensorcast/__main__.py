@@ -7,14 +7,13 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from .plans import history, ingest, models, readings, registry, serving, streams
 from .session import build_session
 
 MODULES = (history, ingest, readings, registry, serving, models, streams)
-# Jobs that need target folders of their own are called from Python, not from here.
-WRITERS = {"publish_serving_tables", "log_validation_runs", "register_and_promote", "publish_forecasts"}
 
 
 def jobs() -> dict:
@@ -24,11 +23,17 @@ def jobs() -> dict:
         for name in dir(module):
             fn = getattr(module, name)
             if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
-                    and name not in WRITERS):
+                    and _takes_spark_and_folder(fn)):
                 found[name] = fn
     return found
 
 
+def _takes_spark_and_folder(fn) -> bool:
+    """True for jobs of (spark, data_dir) alone; jobs that write need target folders and are called from Python."""
+    required = [p for p in inspect.signature(fn).parameters.values() if p.default is inspect.Parameter.empty]
+    return [p.name for p in required] == ["spark", "data_dir"]
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="sensorcast", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")

@@ -59,3 +59,32 @@ def late_arrivals(spark: SparkSession, data_dir: str, threshold_seconds: int = 3
 def replayed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observation keys delivered more than once and whether the copies agree."""
     return quality.replayed_deliveries(read_table(spark, data_dir, "observation_payloads"))
+
+
+def append_history(spark: SparkSession, data_dir: str, readings_root: str, staging: str,
+                   on_conflict: str = "error") -> DataFrame:
+    """Loads the raw logs' clean daily history into the readings table at ``readings_root``.
+
+    ``error`` rejects the whole batch on any repeated or stored key, ``ignore``
+    appends only new keys, ``update`` writes a snapshot where the batch wins.
+    Returns the batch rows written.
+    """
+    return tables.append_readings(spark, load_history(spark, data_dir), readings_root, staging, on_conflict)
+
+
+def append_daily_export(spark: SparkSession, data_dir: str, readings_root: str, staging: str,
+                        on_conflict: str = "error") -> DataFrame:
+    """Backfills export rows into the readings table.
+
+    In ``error`` mode the rows go in as they are, so a day repeated across
+    files rejects the batch; ``ignore`` and ``update`` first keep one row per
+    key (greatest file path, then row number).
+    """
+    batch = load_daily_export(spark, data_dir) if on_conflict == "error" else _export_batch(spark, data_dir)
+    return tables.append_readings(spark, batch, readings_root, staging, on_conflict)
+
+
+def append_observations(spark: SparkSession, data_dir: str, readings_root: str, staging: str,
+                        on_conflict: str = "ignore") -> DataFrame:
+    """Appends parsed live observations; by default keys already stored are skipped."""
+    return tables.append_readings(spark, load_observations(spark, data_dir), readings_root, staging, on_conflict)
