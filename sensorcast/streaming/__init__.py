@@ -28,8 +28,19 @@ def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Processes everything available now in as many micro-batches as the source
-    allows, then stops; the checkpoint makes the next call resume after it."""
-    writer = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    allows, then stops; the checkpoint makes the next call resume after it.
+
+    Each micro-batch is persisted while its handler runs, since handlers
+    read it more than once (key bounds, then the write).
+    """
+    def persisted(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = (stream.writeStream.foreachBatch(persisted).option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
