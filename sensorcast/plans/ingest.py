@@ -85,6 +85,12 @@ def append_daily_export(spark: SparkSession, data_dir: str, readings_root: str,
 
 
 def append_observations(spark: SparkSession, data_dir: str, readings_root: str, staging: str,
-                        on_conflict: str = "ignore") -> DataFrame:
-    """Appends parsed live observations; by default keys already stored are skipped."""
+                        on_conflict: str = "ignore", quarantine_root: str | None = None) -> DataFrame:
+    """Appends parsed live observations; by default keys already stored are skipped.
+
+    With ``quarantine_root``, landed rows that give no reading are appended
+    there with their reason, apart from the readings.
+    """
+    if quarantine_root:
+        quarantine_payloads(spark, data_dir).write.mode("append").parquet(quarantine_root)
     return tables.append_readings(spark, load_observations(spark, data_dir), readings_root, staging, on_conflict)

@@ -120,3 +120,34 @@ def test_forecast_stream_emits_once_per_new_day(spark, tmp_path):
     assert [r["forecast_date"] for r in out[3:]] == [D(2024, 3, 6), D(2024, 3, 7), D(2024, 3, 8)]
     assert [r["predicted_temperature"] for r in out[3:]] == [3.0, 1.5, 0.75]
     assert {r["created_at"] for r in out[3:]} == {T(2024, 3, 5, 9)}
+
+
+def test_observation_stream_quarantines_apart_and_readers_see_live_rows(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "odd")
+    payloads = read_table(spark, data_dir, "observation_payloads")
+    stored = read_table(spark, data_dir, "sensor_data")
+    staged = _landing(spark, tmp_path, "obs", payloads, 2, "landed_at")
+    landing, out, quarantine = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "quarantine")
+    _copy_parts(spark, staged, landing, [1, 2])
+    obs_stream.stream_observations_to_table(spark, landing, out, str(tmp_path / "cp"), stored=stored,
+                                            max_files=1, quarantine_root=quarantine)
+    assert_same_rows(spark.read.parquet(quarantine).drop("batch_id"), obs_source.quarantine(payloads).toPandas())
+    both = obs_stream.readings_with_live(spark, stored, out)
+    assert both.count() == stored.count() + obs_stream.appended_readings(spark, out).count()
+    assert both.groupBy("city", "timestamp").count().where("count > 1").count() == 0
+
+
+def test_daily_means_stream_restart_gives_the_same_result(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    payloads = read_table(spark, data_dir, "observation_payloads")
+    staged = _landing(spark, tmp_path, "obs", payloads, 3, "landed_at")
+    landing = str(tmp_path / "landing")
+    acc, part, cp = str(tmp_path / "acc"), str(tmp_path / "part"), str(tmp_path / "cp")
+    _copy_parts(spark, staged, landing, [1])
+    obs_stream.stream_daily_means_to_table(spark, landing, acc, part, cp, max_files=1)
+    _copy_parts(spark, staged, landing, [2, 3])
+    obs_stream.stream_daily_means_to_table(spark, landing, acc, part, cp, max_files=1)
+    rows = obs_source.parse_observations(payloads)
+    expected = rows.groupBy("city", F.to_date("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_obs"), F.avg("temperature").alias("temperature"), F.avg("humidity").alias("humidity"))
+    assert_same_rows(obs_stream.current_daily_means(spark, part), expected.toPandas())
