@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import quality
-from ..plans.history import load_history
 from ..operators.cleaning import union_all
+from ..plans.history import load_history, rejected_log_files
 from ..schemas import READINGS_COLUMNS, read_table
 from ..sources import exports, observations, tables
 
@@ -62,13 +62,17 @@ def replayed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_history(spark: SparkSession, data_dir: str, readings_root: str, staging: str,
-                   on_conflict: str = "error") -> DataFrame:
+                   on_conflict: str = "error", rejected_root: str | None = None) -> DataFrame:
     """Loads the raw logs' clean daily history into the readings table at ``readings_root``.
 
     ``error`` rejects the whole batch on any repeated or stored key, ``ignore``
     appends only new keys, ``update`` writes a snapshot where the batch wins.
-    Returns the batch rows written.
+    With ``rejected_root``, the files skipped for having no eight-field line
+    are reported there first; they never stop the load.  Returns the batch
+    rows written.
     """
+    if rejected_root:
+        rejected_log_files(spark, data_dir).write.mode("append").parquet(rejected_root)
     return tables.append_readings(spark, load_history(spark, data_dir), readings_root, staging, on_conflict)
 
 
