@@ -16,24 +16,24 @@ def _write(path, text):
 def test_landing_folder_lines_and_selection(spark, tmp_path):
     root = tmp_path / "landing"
     good = "h;h;h;h;h;timestamp;value_type;value\n1;a;7;0;0;2024-03-01T06:00:00;temperature;20\n"
-    _write(str(root / "abuja" / "one.csv"), good)
-    _write(str(root / "abuja" / "two.txt"), good)
-    _write(str(root / "abuja" / "archive" / "old.csv"), good)
-    _write(str(root / "abuja" / "export.csv"), "datetime,temp,humidity\n2024-03-08,31.5,44.0\n")
+    _write(str(root / "lumora" / "one.csv"), good)
+    _write(str(root / "lumora" / "two.txt"), good)
+    _write(str(root / "lumora" / "archive" / "old.csv"), good)
+    _write(str(root / "lumora" / "export.csv"), "datetime,temp,humidity\n2024-03-08,31.5,44.0\n")
     lines = logs.read_landing_folder(spark, str(root))
     assert lines.count() == 8
     got = {(r["file_path"], r["line_no"]) for r in lines.where("line_no = 2").collect()}
-    assert ("abuja/one.csv", 2) in got
+    assert ("lumora/one.csv", 2) in got
     selected = {r["file_path"] for r in logs.select_history_files(lines).select("file_path").distinct().collect()}
-    assert selected == {"abuja/one.csv", "abuja/export.csv"}
-    assert [r["file_path"] for r in logs.rejected_files(lines).collect()] == ["abuja/export.csv"]
+    assert selected == {"lumora/one.csv", "lumora/export.csv"}
+    assert [r["file_path"] for r in logs.rejected_files(lines).collect()] == ["lumora/export.csv"]
     assert logs.extract_fields(lines).count() == 1
 
 
 def test_daily_csv_reader(spark, tmp_path):
     path = str(tmp_path / "exports" / "gap.csv")
     _write(path, "datetime,temp,humidity,conditions\n2024-03-08,31.5,44.0,Clear\n2024-03-09,55.0,41.0,\n")
-    rows = exports.read_daily_csv(spark, path, city="Abuja")
+    rows = exports.read_daily_csv(spark, path, city="Lumora")
     readings = exports.export_readings(rows).orderBy("timestamp").collect()
     assert [(r["timestamp"].day, r["temperature"], r["humidity"], r["source"]) for r in readings] == [
         (8, 31.5, 44.0, "visual_crossing"), (9, 55.0, 41.0, "visual_crossing")]
@@ -44,7 +44,7 @@ def test_daily_csv_missing_column_fails(spark, tmp_path):
     path = str(tmp_path / "bad.csv")
     _write(path, "datetime,temp\n2024-03-08,31.5\n")
     with pytest.raises(ValueError):
-        exports.read_daily_csv(spark, path, city="Abuja")
+        exports.read_daily_csv(spark, path, city="Lumora")
 
 
 def test_bad_export_date_fails_the_job(spark):
