@@ -15,6 +15,7 @@ def _write(path, text):
 
 def test_landing_folder_lines_and_selection(spark, tmp_path):
     root = tmp_path / "landing"
+    # Made-up landed files: a log, a log under other extensions and folders, a comma export.
     good = "h;h;h;h;h;timestamp;value_type;value\n1;a;7;0;0;2024-03-01T06:00:00;temperature;20\n"
     _write(str(root / "lumora" / "one.csv"), good)
     _write(str(root / "lumora" / "two.txt"), good)
@@ -32,6 +33,7 @@ def test_landing_folder_lines_and_selection(spark, tmp_path):
 
 def test_daily_csv_reader(spark, tmp_path):
     path = str(tmp_path / "exports" / "gap.csv")
+    # A made-up daily export; 55.0 is an out-of-range day that must pass unmasked.
     _write(path, "datetime,temp,humidity,conditions\n2024-03-08,31.5,44.0,Clear\n2024-03-09,55.0,41.0,\n")
     rows = exports.read_daily_csv(spark, path, city="Lumora")
     readings = exports.export_readings(rows).orderBy("timestamp").collect()

@@ -12,6 +12,7 @@ from sensorcast.sources import logs, observations
 D = dt.date
 T = dt.datetime
 
+# A made-up raw sensor log with deliberately broken lines (bad time, short line, n/a value).
 LOG = """f0;f1;f2;f3;f4;timestamp;value_type;value
 1;a;7;0;0;2024-03-01T06:00:00+00:00;temperature;20
 2;a;7;0;0;2024-03-01T06:00:00+00:00;temperature;24
@@ -56,6 +57,7 @@ def test_range_edges_are_valid(spark):
 
 
 def test_comma_export_in_the_log_folder_is_rejected(spark):
+    # A made-up comma export landed among the logs.
     lines = _lines(spark, "datetime,temp,humidity\n2024-03-08,31.5,44.0\n2024-03-09,55.0,41.0", "x/missing.csv")
     assert [r["n_lines"] for r in logs.rejected_files(lines).collect()] == [3]
     assert logs.extract_fields(lines).count() == 0
