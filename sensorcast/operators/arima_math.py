@@ -59,11 +59,12 @@ def polynomials(params, order, seasonal_order):
     return c, m
 
 
-def residuals(y: np.ndarray, c: np.ndarray, m: np.ndarray, start: int | None = None) -> np.ndarray:
-    """One-step errors ``e_t = sum c_k y_(t-k) - sum_(k>=1) m_k e_(t-k)`` from ``start`` on."""
+def residuals(y: np.ndarray, c: np.ndarray, m: np.ndarray, start: int | None = None,
+              constant: float = 0.0) -> np.ndarray:
+    """One-step errors ``e_t = sum c_k y_(t-k) - constant - sum_(k>=1) m_k e_(t-k)`` from ``start`` on."""
     n = len(y)
     t0 = len(c) - 1 if start is None else start
-    u = np.convolve(y, c)[:n]
+    u = np.convolve(y, c)[:n] - constant
     u[:t0] = 0.0
     if len(m) == 1 or not np.any(m[1:]):
         return u
@@ -103,24 +104,33 @@ class Fit:
     status: str
 
 
-def _sse(y, x, order, seasonal_order, start):
-    c, m = polynomials(x, order, seasonal_order)
-    e = residuals(y, c, m, start)[start:]
+def _sse(y, x, order, seasonal_order, start, constant: bool = False):
+    coefs, const = (x[:-1], x[-1]) if constant else (x, 0.0)
+    c, m = polynomials(coefs, order, seasonal_order)
+    e = residuals(y, c, m, start, const)[start:]
     return e, float(e @ e) if np.all(np.isfinite(e)) else math.inf
 
 
-def fit(y, order, seasonal_order, start: int | None = None, max_iter: int = MAX_ITER) -> Fit:
-    """Conditional least squares fit; ``start`` fixes the first scored day (for comparable AICs)."""
+def fit(y, order, seasonal_order, start: int | None = None, max_iter: int = MAX_ITER,
+        constant: bool = False) -> Fit:
+    """Conditional least squares fit; ``start`` fixes the first scored day (for comparable AICs).
+
+    With ``constant`` a free intercept of the differenced series is fitted
+    too (it counts in the AIC); ``params`` never includes it.
+    """
     y = np.asarray(y, dtype=float)
     p, d, q = order
     P, D, Q, s = seasonal_order
-    k = p + q + P + Q
+    k = p + q + P + Q + (1 if constant else 0)
     t0 = d + s * D + p + s * P if start is None else start
     n_used = len(y) - t0
     if n_used <= k + 1 or not np.all(np.isfinite(y)):
         return Fit([], math.nan, math.nan, math.nan, max(n_used, 0), "failed")
     x = np.zeros(k)
-    e, sse = _sse(y, x, order, seasonal_order, t0)
+    if constant:
+        c0, _ = polynomials([0.0] * (k - 1), order, seasonal_order)
+        x[-1] = float(np.mean(np.convolve(y, c0)[t0:len(y)]))
+    e, sse = _sse(y, x, order, seasonal_order, t0, constant)
     lam = 1e-3
     for _ in range(max_iter if k else 0):
         jac = np.empty((len(e), k))
@@ -128,7 +138,7 @@ def fit(y, order, seasonal_order, start: int | None = None, max_iter: int = MAX_
             h = 1e-6 * max(1.0, abs(x[j]))
             xj = x.copy()
             xj[j] += h
-            ej, _ = _sse(y, xj, order, seasonal_order, t0)
+            ej, _ = _sse(y, xj, order, seasonal_order, t0, constant)
             jac[:, j] = (ej - e) / h
         if not np.all(np.isfinite(jac)):
             break
@@ -141,7 +151,7 @@ def fit(y, order, seasonal_order, start: int | None = None, max_iter: int = MAX_
             except np.linalg.LinAlgError:
                 lam *= 10
                 continue
-            e_new, sse_new = _sse(y, x + step, order, seasonal_order, t0)
+            e_new, sse_new = _sse(y, x + step, order, seasonal_order, t0, constant)
             if sse_new < sse:
                 x, e, improvement, sse = x + step, e_new, sse - sse_new, sse_new
                 lam = max(lam / 10, 1e-9)
@@ -151,13 +161,14 @@ def fit(y, order, seasonal_order, start: int | None = None, max_iter: int = MAX_
         if not improved or improvement <= 1e-10 * max(sse, 1e-12):
             break
     if not math.isfinite(sse) or n_used <= 0:
-        return Fit(list(x), math.nan, math.nan, math.nan, n_used, "failed")
+        return Fit(list(x[:-1] if constant else x), math.nan, math.nan, math.nan, n_used, "failed")
     sigma2 = sse / n_used
     if sigma2 <= 0:
         sigma2 = 1e-12
     loglik = -0.5 * n_used * (math.log(2 * math.pi * sigma2) + 1.0)
     aic = 2 * (k + 1) - 2 * loglik
-    return Fit([float(v) for v in x], sigma2, loglik, aic, n_used, "ready")
+    coefs = x[:-1] if constant else x
+    return Fit([float(v) for v in coefs], sigma2, loglik, aic, n_used, "ready")
 
 
 def one_step_predictions(y, params, order, seasonal_order) -> np.ndarray:
@@ -242,12 +253,16 @@ def stepwise_search(y, s: int = 7, max_p: int = 3, max_q: int = 3, max_P: int =
                     max_order: int = 5):
     """Stepwise order search (Hyndman and Khandakar, 2008) starting from p = q = 0.
 
-    Every candidate is scored on the same days, so AICs compare.  Failed
+    Every candidate is scored on the same days, so AICs compare, and with an
+    intercept when d + D <= 1.  Failed
     fits are skipped.  Returns (order, seasonal_order, aic, n_models).
     """
     y = np.asarray(y, dtype=float)
     d, D = choose_differencing(y, s)
     start = d + s * D + max_p + s * max_P
+    # Candidates are scored with an intercept when at most one difference is taken;
+    # only the orders leave the search.
+    with_constant = d + D <= 1
     seen: dict = {}
 
     def score(p, q, P, Q):
@@ -258,7 +273,7 @@ def stepwise_search(y, s: int = 7, max_p: int = 3, max_q: int = 3, max_P: int =
               and p + q + P + Q <= max_order)
         if not ok:
             return math.inf
-        f = fit(y, (p, d, q), (P, D, Q, s), start=start)
+        f = fit(y, (p, d, q), (P, D, Q, s), start=start, constant=with_constant)
         seen[key] = f.aic if f.status == "ready" and math.isfinite(f.aic) else math.inf
         return seen[key]
 
