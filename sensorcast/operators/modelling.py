@@ -218,22 +218,34 @@ def validate(split: DataFrame, incumbents: DataFrame) -> DataFrame:
             .applyInPandas(_validate_group, VALIDATION_SCHEMA))
 
 
+def _start_time(start_time):
+    return F.lit(start_time).cast("timestamp_ntz") if start_time is not None else F.localtimestamp()
+
+
+def run_id(city, start):
+    """A run's 32-hex id, derived from its series and start time."""
+    return F.md5(F.concat_ws("|", city, start.cast("string")))
+
+
 def validation_run_rows(results: DataFrame, start_time) -> DataFrame:
     """Validation results as ``validation_runs`` rows with a 32-hex run id."""
-    start = F.lit(start_time).cast("timestamp_ntz") if start_time is not None else F.localtimestamp()
-    r = results.withColumn("start_time", start)
-    run_id = F.md5(F.concat_ws("|", F.col("city"), F.col("start_time").cast("string")))
-    return r.select("city", run_id.alias("run_id"), "start_time", "quality_check", "check_mae", "winner",
-                    "best_order", "best_seasonal_order", "val_mae")
+    r = results.withColumn("start_time", _start_time(start_time))
+    return r.select("city", run_id(F.col("city"), F.col("start_time")).alias("run_id"), "start_time",
+                    "quality_check", "check_mae", "winner", "best_order", "best_seasonal_order", "val_mae")
+
 
+def validation_predictions(results: DataFrame, start_time) -> DataFrame:
+    """The winner's test-day predictions of passed runs (the data behind the validation plot).
 
-def validation_predictions(results: DataFrame, runs: DataFrame) -> DataFrame:
-    """The winner's test-day predictions of passed runs (the data behind the validation plot)."""
+    The run id is recomputed from the series and start time, so the rows
+    need no join back to the run table.
+    """
     z = results.where(F.col("test_days").isNotNull()).select(
-        "city", F.explode(F.arrays_zip("test_days", "actuals", "predictions")).alias("z"))
-    return z.join(runs.select("city", "run_id"), "city").select(
-        "city", "run_id", F.lit("winner").alias("candidate"), F.col("z.test_days").alias("day"),
-        F.col("z.actuals").alias("actual"), F.col("z.predictions").alias("predicted"))
+        "city", _start_time(start_time).alias("start_time"),
+        F.explode(F.arrays_zip("test_days", "actuals", "predictions")).alias("z"))
+    return z.select("city", run_id(F.col("city"), F.col("start_time")).alias("run_id"),
+                    F.lit("winner").alias("candidate"), F.col("z.test_days").alias("day"),
+                    F.col("z.actuals").alias("actual"), F.col("z.predictions").alias("predicted"))
 
 
 def _advance_group(series: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:

@@ -64,8 +64,7 @@ def validate_models(spark: SparkSession, data_dir: str, start_time=None) -> Data
 
 def validation_predictions(spark: SparkSession, data_dir: str, start_time=None) -> DataFrame:
     """The winner's one-step predictions on each passed run's test days, beside the actuals."""
-    results = _validation_results(spark, data_dir)
-    return modelling.validation_predictions(results, modelling.validation_run_rows(results, start_time))
+    return modelling.validation_predictions(_validation_results(spark, data_dir), start_time)
 
 
 def log_validation_runs(spark: SparkSession, data_dir: str, runs_root: str, predictions_root: str,
@@ -73,9 +72,10 @@ def log_validation_runs(spark: SparkSession, data_dir: str, runs_root: str, pred
     """Runs validation once, appends the run rows and the winners' predictions, returns the runs."""
     shared_dir(spark)
     results = _validation_results(spark, data_dir).checkpoint()
-    runs = modelling.validation_run_rows(results, start_time).checkpoint()
+    stamp = start_time if start_time is not None else results.sparkSession.sql("SELECT localtimestamp()").first()[0]
+    runs = modelling.validation_run_rows(results, stamp)
     runs.write.mode("append").parquet(runs_root)
-    modelling.validation_predictions(results, runs).write.mode("append").parquet(predictions_root)
+    modelling.validation_predictions(results, stamp).write.mode("append").parquet(predictions_root)
     return runs
 
 
