@@ -98,3 +98,24 @@ def forecast_dates(production: DataFrame, since: DataFrame, steps: int = FORECAS
     j = j.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
     return j.select("city", "model_name", "version", F.col("step").cast("int").alias("step"), "last_data_day",
                     F.date_add("last_data_day", F.col("step")).alias("forecast_date"))
+
+
+def forecast_skill(pairs: DataFrame, series_df: DataFrame) -> DataFrame:
+    """Per city, published forecast error beside a persistence forecast's error.
+
+    Persistence predicts every forecast date with the daily series value of
+    the day before the batch was created.  Only rows with an actual and a
+    persistence value are scored; ``skill`` is 1 - mae / persistence_mae
+    (positive when the published forecasts beat persistence), null when the
+    persistence error is zero or nothing is scored.
+    """
+    base = series_df.select("city", F.col("day").alias("base_day"), F.col("value").alias("persistence"))
+    p = (pairs.where(F.col("actual").isNotNull())
+         .withColumn("base_day", F.date_sub(F.col("forecast_date"), F.col("lead_days") + 1))
+         .join(base, ["city", "base_day"]))
+    scored = p.groupBy("city").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.avg(F.abs("error")).alias("mae"),
+        F.avg(F.abs(F.col("persistence") - F.col("actual"))).alias("persistence_mae"))
+    skill = F.when(F.col("persistence_mae") > 0, F.lit(1.0) - F.col("mae") / F.col("persistence_mae"))
+    return scored.withColumn("skill", skill)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import registry, serving
-from ..operators.series import chronological_order, readings_since as since_op
+from ..operators.series import chronological_order, daily_series, readings_since as since_op
 from ..schemas import MODEL_NAME, read_table
 
 
@@ -74,3 +74,8 @@ def forecast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     prod = _production(spark, data_dir)
     since = since_op(_t(spark, data_dir, "sensor_data"), prod)
     return serving.forecast_dates(prod, since)
+
+
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, published forecast error against persistence from the day before each batch."""
+    return serving.forecast_skill(forecast_vs_actual(spark, data_dir), daily_series(_t(spark, data_dir, "sensor_data")))

@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the dashboard and forecast-check jobs return, used to check them."""
 
-from .readings_sql import _UNSEEN
+from .readings_sql import _SERIES, _UNSEEN
 
 RECENT_READINGS = """
 SELECT city, CAST(row_number() OVER (PARTITION BY city ORDER BY timestamp DESC) AS INTEGER) AS rank,
@@ -66,3 +66,16 @@ base AS (
 SELECT city, model_name, version, CAST(step AS INTEGER) AS step, last_data_day,
        CAST(last_data_day + CAST(step AS INTEGER) AS DATE) AS forecast_date
 FROM base, (SELECT unnest([1, 2, 3]) AS step)"""
+
+FORECAST_SKILL = "WITH" + _SERIES + """,
+pairs AS (""" + FORECASTS_WITH_ACTUALS + """),
+scored AS (
+  SELECT p.city, p.error, p.actual, s.value AS persistence
+  FROM pairs p JOIN series s
+    ON s.city = p.city AND s.day = CAST(p.forecast_date - (p.lead_days + 1) AS DATE)
+  WHERE p.actual IS NOT NULL
+)
+SELECT city, count(*) AS n_scored, avg(abs(error)) AS mae, avg(abs(persistence - actual)) AS persistence_mae,
+       CASE WHEN avg(abs(persistence - actual)) > 0 THEN 1 - avg(abs(error)) / avg(abs(persistence - actual)) END
+         AS skill
+FROM scored GROUP BY city"""
