@@ -85,6 +85,23 @@ def sensor_inventory(parsed: DataFrame) -> DataFrame:
         "city", "sensor_id", "sensor_type", "n_lines", "n_metrics", "first_time", "last_time")
 
 
+def sensor_outages(parsed: DataFrame) -> DataFrame:
+    """Every run of days without a line from a sensor inside its active span.
+
+    Lines are first reduced to distinct (city, sensor, day): a partial
+    aggregate, so a busy sensor adds no skew.  The window then runs over one
+    row per sensor and day.
+    """
+    days = (parsed.where(F.col("timestamp").isNotNull())
+            .select("city", F.get(F.col("f"), 0).alias("sensor_id"), F.to_date("timestamp").alias("day"))
+            .distinct())
+    w = Window.partitionBy("city", "sensor_id").orderBy("day")
+    nxt = days.withColumn("next_day", F.lead("day").over(w)).where(F.datediff("next_day", "day") > 1)
+    return nxt.select("city", "sensor_id", F.date_add("day", 1).alias("gap_start"),
+                      F.date_sub("next_day", 1).alias("gap_end"),
+                      (F.datediff("next_day", "day") - 1).cast("int").alias("n_days"))
+
+
 def readings_quality_report(readings: DataFrame) -> DataFrame:
     """Per city and source: rows, null and out-of-range temperatures, null humidity, time range."""
     t = finite(F.col("temperature"))

@@ -86,3 +86,8 @@ def duplicate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensors seen per city with their type, metric coverage and active range."""
     return quality.sensor_inventory(logs.parse_fields(logs.loadable_lines(_lines(spark, data_dir))))
+
+
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days in which a sensor sent no line, inside its active span."""
+    return quality.sensor_outages(logs.parse_fields(logs.loadable_lines(_lines(spark, data_dir))))

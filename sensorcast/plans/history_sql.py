@@ -177,3 +177,10 @@ SELECT t.city, t.sensor_id, y.sensor_type, count(*) AS n_lines, count(DISTINCT t
        min(t.timestamp) AS first_time, max(t.timestamp) AS last_time
 FROM timed t JOIN types y ON t.city = y.city AND t.sensor_id IS NOT DISTINCT FROM y.sensor_id AND y.r = 1
 GROUP BY t.city, t.sensor_id, y.sensor_type"""
+
+SENSOR_OUTAGES = "WITH" + _PARSED + """,
+days AS (SELECT DISTINCT city, f[1] AS sensor_id, CAST(timestamp AS DATE) AS day FROM parsed WHERE timestamp IS NOT NULL),
+nx AS (SELECT *, lead(day) OVER (PARTITION BY city, sensor_id ORDER BY day) AS next_day FROM days)
+SELECT city, sensor_id, CAST(day + 1 AS DATE) AS gap_start, CAST(next_day - 1 AS DATE) AS gap_end,
+       CAST(next_day - day - 1 AS INTEGER) AS n_days
+FROM nx WHERE next_day - day > 1"""
