@@ -1,0 +1,24 @@
+"""Results do not depend on the session time zone: every table holds wall-clock local times."""
+
+import os
+
+import pytest
+
+from oracle import assert_same_rows
+from sensorcast.plans import history, ingest, readings, serving
+
+JOBS = [history.load_history, history.extract_log_fields, ingest.load_observations, ingest.late_arrivals,
+        readings.daily_series, readings.readings_since, serving.headline_metrics, serving.forecast_vs_actual]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
+def test_same_rows_in_a_daylight_saving_zone(spark, data_root, job):
+    data_dir = os.path.join(data_root, "odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    expected = job(spark, data_dir).toPandas()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert_same_rows(job(spark, data_dir), expected, tol=1e-12)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
