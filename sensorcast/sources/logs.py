@@ -20,18 +20,33 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """Read every text file under ``root/<city folder>/`` as raw lines.
 
     ``file_path`` is relative to ``root`` and the city is its first folder,
-    so the history selection rules apply unchanged.  ``line_no`` follows
-    the order in which each file is read.
+    so the history selection rules apply unchanged.  ``line_no`` is the
+    1-based line number within the file.
+
+    A large file is read as several splits, and numbering stays split
+    parallel: each split counts its lines (one small row per split), a
+    window over those counts gives each split the number of lines before
+    it, and a line's number is that offset plus its position in the
+    split.  No task ever holds a whole file.
     """
     root = root.rstrip("/")
     leaf = root.split("/")[-1] + "/"
+    # The id must be taken right at the scan, before any filter, so that the
+    # lines of one split carry consecutive ids.
     raw = (spark.read.option("recursiveFileLookup", "true").text(root)
            .select(F.col("value").alias("line"),
                    F.substring_index(F.col("_metadata.file_path"), leaf, -1).alias("file_path"),
-                   F.monotonically_increasing_id().alias("read_order")))
-    w = Window.partitionBy("file_path").orderBy("read_order")
-    return raw.select(F.substring_index("file_path", "/", 1).alias("city"), "file_path",
-                      F.row_number().over(w).cast("bigint").alias("line_no"), "line")
+                   F.col("_metadata.file_block_start").alias("block_start"),
+                   F.monotonically_increasing_id().alias("read_id")))
+    splits = (raw.groupBy("file_path", "block_start")
+              .agg(F.count(F.lit(1)).alias("n"), F.min("read_id").alias("first_id")))
+    before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_path", "block_start", "first_id",
+                            F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    numbered = raw.join(offsets, ["file_path", "block_start"])
+    return numbered.select(F.substring_index("file_path", "/", 1).alias("city"), "file_path",
+                           (F.col("offset") + F.col("read_id") - F.col("first_id") + 1).cast("bigint").alias("line_no"),
+                           "line")
 
 
 def select_history_files(lines: DataFrame) -> DataFrame:

@@ -66,3 +66,22 @@ def test_create_tables_is_repeatable(spark, tmp_path):
     tables.create_tables(spark, root, database="sensorcast_test")
     assert spark.table("sensorcast_test.sensor_data").count() == 1
     assert spark.table("sensorcast_test.daily_forecasts").columns[:2] == ["id", "forecast_date"]
+
+
+def test_landing_folder_numbers_lines_across_splits(spark, tmp_path):
+    root = tmp_path / "split_landing"
+    # Made-up log files long enough to be read as many splits; lines differ in length.
+    expected = {}
+    for name, n in (("one.csv", 700), ("two.csv", 3), ("three.csv", 1)):
+        text = "".join(f"{i};{'x' * (i % 17)}\n" for i in range(1, n + 1))
+        _write(str(root / "lumora" / name), text)
+        expected.update({(f"lumora/{name}", i): f"{i};{'x' * (i % 17)}" for i in range(1, n + 1)})
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        lines = logs.read_landing_folder(spark, str(root))
+        assert lines.rdd.getNumPartitions() > 10
+        got = {(r["file_path"], r["line_no"]): r["line"] for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == expected
