@@ -9,23 +9,23 @@ documents in a seeded order.  No step sees more than one shard at once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorcast.llm.common import stored, words
 
 
-def source_targets(sizes: DataFrame, weight: Column, max_repeats: int = 3) -> DataFrame:
+def source_targets(sizes: DataFrame, weight: str, max_repeats: int = 3) -> DataFrame:
     """Per source of ``(src, source_size)``: its target number of words.
 
-    ``weight`` is an expression over ``src`` and ``place``, the source's place
+    ``weight`` is an SQL expression over ``src`` and ``place``, the source's place
     by code point from 0, null last.  Targets share the total size by weight;
     a source stops at ``max_repeats`` times its size and the others share the
     excess by weight until none is above its limit.
     """
     # One row per source, so the windows below are small.
     by_name = Window.orderBy(F.col("src").asc_nulls_last())
-    weighed = sizes.withColumn("place", F.row_number().over(by_name) - 1).withColumn("weight", weight.cast("double"))
+    weighed = sizes.withColumn("place", F.row_number().over(by_name) - 1).withColumn("weight", F.expr(weight).cast("double"))
     limit = F.col("source_size") * F.lit(float(max_repeats))
     # Sources reach their limits in the order of limit per weight.
     order = Window.orderBy(limit / F.col("weight"), "place")
@@ -81,7 +81,7 @@ def _same_part(a: DataFrame, b: DataFrame, how: str) -> DataFrame:
                              & F.col("a.src").eqNullSafe(F.col("b.src")), how)
 
 
-def mix_sources(docs: DataFrame, weight: Column, id_col: str = "doc_id", text_col: str = "text",
+def mix_sources(docs: DataFrame, weight: str, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source", max_repeats: int = 3, block_words: int = 8, shard_docs: int = 20000,
                 seed: int = 42) -> DataFrame:
     """One row per document: ``doc_id, source, size, source_size, target, taken``.
@@ -116,3 +116,21 @@ def mix_sources(docs: DataFrame, weight: Column, id_col: str = "doc_id", text_co
         F.lit(0), F.least(F.col("size"), rest - F.col("before")))
     return _same_part(placed, plan, "inner").select(
         "doc_id", F.col("a.src").alias("source"), "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def take_words(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` as often as ``mix`` takes them.
+
+    A document taken in part gives its first words, separated by single
+    spaces.  Rows that share an id share its words evenly.
+    """
+    plan = mix.groupBy("doc_id").agg(F.avg("taken").cast("long").alias("__taken")).alias("m")
+    split = words(F.col(text_col))
+    rows = docs.alias("d").join(plan, F.col(f"d.{id_col}").eqNullSafe(F.col("m.doc_id"))).where("__taken > 0").select(
+        "d.*", "__taken", F.size(split).alias("__size"))
+    # One entry per copy: the number of words it takes.
+    copies = F.sequence(F.lit(0), F.ceil(F.col("__taken") / F.col("__size")) - 1)
+    repeated = rows.where("__size > 0").withColumn("__copy", F.explode(copies)).withColumn(
+        "__n", F.least("__size", F.col("__taken") - F.col("__copy") * F.col("__size")).cast("int"))
+    return repeated.withColumn(text_col, F.when(F.col("__n") < F.col("__size"), F.array_join(F.slice(split, F.lit(1), F.col("__n")), " "))
+                               .otherwise(F.col(text_col))).select(docs.columns)

@@ -8,8 +8,7 @@ returns unused neighbours, best first, and they fill the seed's window.
 
 from __future__ import annotations
 
-import os
-import re
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +21,8 @@ from sensorcast.operators.modelling import ship_package
 
 DOCUMENT_END = 0
 K1, B = 1.2, 0.75
-ODD_SPACE = re.compile(r" (?=\s)| \Z")
-WORD_START = re.compile(r" (?=\S)")
+# How the vocabulary's texts are cut before merging bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -32,42 +31,21 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
-class Encoder:
-    """Token ids of texts, encoding each distinct word once.
+def load_vocabulary(tokenizer_file: str) -> dict[bytes, int]:
+    """The byte strings of a byte-level BPE vocabulary and their ids, without special tokens."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        stored_file = json.load(f)
+    special = {t["content"] for t in stored_file.get("added_tokens", [])}
+    # Such files write printable bytes as themselves and the others as characters from U+0100 on.
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    as_byte = {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+    return {bytes(as_byte[c] for c in token): i for token, i in stored_file["model"]["vocab"].items() if token not in special}
 
-    The tokenizer never joins a letter or mark to what precedes the single
-    space before it, so texts can be encoded word by word with equal results.
-    """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 300_000):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, np.ndarray] = {}
-        self.max_words = max_words
-
-    def _each(self, words: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of every text, each followed by the end-of-document id."""
-        split = [WORD_START.split(t) if ODD_SPACE.search(t) else t.split(" ") for t in texts]
-        firsts = self._each([s[0] for s in split])
-        codes, distinct = pd.factorize(np.array([w for s in split for w in s[1:]], dtype=object))
-        if len(self.words) > self.max_words:
-            self.words.clear()
-        new = [w for w in distinct if w not in self.words]
-        self.words.update(zip(new, self._each([" " + w for w in new])))
-        known = [self.words[w] for w in distinct]
-        lengths = np.array([len(k) for k in known], np.int64)
-        flat = np.concatenate([*known, np.zeros(0, np.uint32)])
-        starts = np.cumsum(lengths) - lengths
-        out, at = [], 0
-        for first, s in zip(firsts, split):
-            own = codes[at:at + len(s) - 1]
-            at += len(own)
-            out.append(np.concatenate([first, flat[ragged(starts[own], lengths[own])], [DOCUMENT_END]]).astype("<u4"))
-        return out
+def byte_encoder(vocabulary: dict[bytes, int]):
+    """Encodes texts with the vocabulary; special tokens in a text are ordinary text."""
+    import tiktoken
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={}).encode_ordinary
 
 
 def tokenised(docs: DataFrame, tokenizer_file: str, window: int) -> DataFrame:
@@ -75,13 +53,14 @@ def tokenised(docs: DataFrame, tokenizer_file: str, window: int) -> DataFrame:
 
     ``ids`` are little-endian unsigned 32-bit numbers.  Only a document's last piece is shorter than the window.
     """
+    vocabulary = load_vocabulary(tokenizer_file)
+
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(tokenizer_file)
+        ids_of = byte_encoder(vocabulary)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                ids = encoder.encode([t or "" for t in part["text"]])
+                ids = [np.array([*ids_of(t or ""), DOCUMENT_END], "<u4") for t in part["text"]]
                 yield pd.DataFrame([(d, i, len(x[i:i + window]), len(x), x[i:i + window].tobytes())
                                     for d, x in zip(part["doc_id"], ids) for i in range(0, len(x), window)],
                                    columns=["doc_id", "start", "length", "doc_tokens", "ids"])

@@ -15,11 +15,14 @@ from sensorcast.llm.neighbours import nearest_neighbours
 from sensorcast.llm.packing import pack_documents
 from sensorcast.llm.quality import judge_by_host
 from sensorcast.llm.simhash import near_duplicates
+from sensorcast.llm.substrings import remove_repeats
 from sensorcast.llm.toxicity import toxicity_scores
 from sensorcast.llm.urls import LISTED_DOMAINS, judge_urls
 
 # Documents that score at least this much count as toxic.
 TOXIC_FROM = 0.7
+# Sources weigh 1, 2 and 3 in turn.
+SOURCE_WEIGHT = "place % 3 + 1"
 
 
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes, with sources weighing 1, 2, 3 in turn."""
-    return mix_sources(read(spark, data_dir, "documents"), weight=F.col("place") % 3 + 1)
+    return mix_sources(read(spark, data_dir, "documents"), weight=SOURCE_WEIGHT)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +74,12 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return pack_documents(read(spark, data_dir, "documents"), tokenizer).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the 100-byte strings that occur earlier."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    length = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return remove_repeats(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), length.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
