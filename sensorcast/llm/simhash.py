@@ -146,7 +146,9 @@ def near_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
         mask = 0xFFFFFFFFFFFFFFFF ^ sum(0xFF << 8 * byte for byte in free)
         signed = mask - (1 << 64) if mask >> 63 else mask
         keys.append(F.struct(F.lit(len(keys)).alias("bytes"), F.col("fp").bitwiseAND(F.lit(signed)).alias("rest")))
-    buckets = prints.select("fp", F.explode(F.array(*keys)).alias("key")).groupBy("key").agg(
+    # Small tables come in few partitions, and every row here becomes many.
+    spread = prints.repartition(4 * prints.sparkSession.sparkContext.defaultParallelism, "fp")
+    buckets = spread.select("fp", F.explode(F.array(*keys)).alias("key")).groupBy("key").agg(
         F.collect_list("fp").alias("members")).where(F.size("members") > 1)
     return buckets.select(F.explode(bucket_links("members", F.lit(radius))).alias("link")).select("link.a", "link.b")
 
