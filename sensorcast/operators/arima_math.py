@@ -249,8 +249,7 @@ def choose_differencing(y: np.ndarray, s: int, max_d: int = 2, max_D: int = 1,
     return d, D
 
 
-def stepwise_search(y, s: int = 7, max_p: int = 3, max_q: int = 3, max_P: int = 2, max_Q: int = 2,
-                    max_order: int = 5):
+def stepwise_search(y, s: int = 7, max_p: int = 3, max_q: int = 3, max_P: int = 2, max_Q: int = 2):
     """Stepwise order search (Hyndman and Khandakar, 2008) starting from p = q = 0.
 
     Every candidate is scored on the same days, so AICs compare, and with an
@@ -269,9 +268,7 @@ def stepwise_search(y, s: int = 7, max_p: int = 3, max_q: int = 3, max_P: int =
         key = (p, q, P, Q)
         if key in seen:
             return seen[key]
-        ok = (0 <= p <= max_p and 0 <= q <= max_q and 0 <= P <= max_P and 0 <= Q <= max_Q
-              and p + q + P + Q <= max_order)
-        if not ok:
+        if not (0 <= p <= max_p and 0 <= q <= max_q and 0 <= P <= max_P and 0 <= Q <= max_Q):
             return math.inf
         f = fit(y, (p, d, q), (P, D, Q, s), start=start, constant=with_constant)
         seen[key] = f.aic if f.status == "ready" and math.isfinite(f.aic) else math.inf

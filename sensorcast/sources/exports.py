@@ -14,8 +14,10 @@ def read_daily_csv(spark: SparkSession, path: str, city: str | None = None) -> D
     """Rows of headed comma CSV exports, with their file path and 1-based row number.
 
     Columns other than the three used are ignored; a missing one fails here.
+    All files of one call must have the same header: another column order fails
+    the job instead of swapping columns.
     """
-    raw = spark.read.option("header", "true").csv(path)
+    raw = spark.read.option("header", "true").option("enforceSchema", "false").csv(path)
     missing = [c for c in EXPORT_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"daily export lacks required columns: {missing}")

@@ -7,11 +7,16 @@ line)``, either from the landed-lines table or read from a landing folder.
 
 from __future__ import annotations
 
+import os
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ..functions.parsing import lenient_number, lenient_timestamp
 
 LOG_FIELDS = 8
+# Scheme and host of a path.
+SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 # A history file sits directly in its city folder and ends in '.csv' (case-sensitive).
 HISTORY_FILE = r"^[^/]+/[^/]+\.csv$"
 
@@ -29,13 +34,16 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     it, and a line's number is that offset plus its position in the
     split.  No task ever holds a whole file.
     """
-    root = root.rstrip("/")
-    leaf = root.split("/")[-1] + "/"
+    base = re.sub(SCHEME, "", root).rstrip("/")
+    if not base.startswith("/"):
+        base = os.path.abspath(base)
+    # Spark reports paths as encoded URLs; a plus sign stands for itself there.
+    path = F.regexp_replace(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), SCHEME, "")
     # The id must be taken right at the scan, before any filter, so that the
     # lines of one split carry consecutive ids.
     raw = (spark.read.option("recursiveFileLookup", "true").text(root)
            .select(F.col("value").alias("line"),
-                   F.substring_index(F.col("_metadata.file_path"), leaf, -1).alias("file_path"),
+                   F.substring(path, len(base) + 2, 1 << 30).alias("file_path"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.monotonically_increasing_id().alias("read_id")))
     splits = (raw.groupBy("file_path", "block_start")

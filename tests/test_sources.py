@@ -85,3 +85,34 @@ def test_landing_folder_numbers_lines_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == expected
+
+
+def test_only_strict_json_bodies_give_readings(spark):
+    from sensorcast.sources import observations
+    # Bodies made up for the test; only the last two are well-formed observations.
+    bodies = ["{'main':{'temp':1,'humidity':2}}", '{"main":{"temp":1,"humidity":2}} trailing', '{"main":{"temp":NaN,"humidity":2}}',
+              '{"main":"{\\"temp\\":1,\\"humidity\\":2}"}', '{"main":{"temp":null,"humidity":2}}', '{"main":{"temp":1.5,"humidity":2},"cod":200}']
+    rows = spark.createDataFrame([("c", b) for b in bodies], "city string, payload string").selectExpr(
+        "city", "timestamp_ntz'2024-01-01' AS received_at", "timestamp_ntz'2024-01-01' AS landed_at", "payload")
+    usable = {r.payload for r in observations.with_parsed(rows).where("usable").collect()}
+    assert usable == set(bodies[4:])
+    reasons = {r.payload: r.reason for r in observations.quarantine(rows).collect()}
+    assert [reasons[b] for b in bodies[:4]] == ["not_json", "not_json", "not_json", "missing_field"]
+
+
+def test_landing_paths_keep_folders_named_like_the_root(spark, tmp_path):
+    from sensorcast.sources import logs
+    for folder in ("straw", "new york", "a+b"):
+        (tmp_path / "raw" / folder).mkdir(parents=True)
+        (tmp_path / "raw" / folder / "one.csv").write_text("x;y\n")
+    got = {(r.city, r.file_path) for r in logs.read_landing_folder(spark, str(tmp_path / "raw")).collect()}
+    assert got == {(f, f"{f}/one.csv") for f in ("straw", "new york", "a+b")}
+
+
+def test_exports_with_another_column_order_fail_instead_of_swapping(spark, tmp_path):
+    import pytest
+    from sensorcast.sources import exports
+    (tmp_path / "a.csv").write_text("datetime,temp,humidity\n2024-01-01,20,50\n")
+    (tmp_path / "b.csv").write_text("datetime,humidity,temp\n2024-01-02,60,21\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        exports.read_daily_csv(spark, str(tmp_path), "c").collect()
