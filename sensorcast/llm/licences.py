@@ -57,9 +57,16 @@ def canonical(text: Column) -> Column:
     """The text as licences are compared: without copyright lines, in lower-case words, in standard spellings."""
     out = F.regexp_replace(F.lower(text), "(?m)^[^\\p{L}\\n]*(copyright|\\(c\\)|©)[^\\n]*$", "")
     out = F.trim(F.regexp_replace(out, "[^\\p{L}\\p{N}]+", " "))
-    for pattern, spelling in SPELLINGS:
-        out = F.regexp_replace(out, pattern, spelling)
-    return out
+
+    def respelled(plain: Column) -> Column:
+        spelled = plain
+        for pattern, spelling in SPELLINGS:
+            spelled = F.regexp_replace(spelled, pattern, spelling)
+        # Only passages that grant something can become a notice by respelling.
+        return F.when(plain.contains("licen") | plain.contains("released") | plain.contains("distributed"), spelled).otherwise(plain)
+
+    # The one-element array lets the plain text be computed once.
+    return F.transform(F.array(out), respelled)[0]
 
 
 def known_digests(spark: SparkSession, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
