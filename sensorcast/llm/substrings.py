@@ -101,9 +101,9 @@ def joined_runs(runs: pd.DataFrame) -> pd.DataFrame:
 
 def repeats_of(rows: pd.DataFrame, by: str) -> np.ndarray:
     """Marks all rows but the first in document order among those equal in ``by``."""
-    order = rows.sort_values([by, "doc_id", "tag", "first"]).index
-    value = rows[by].to_numpy()[order]
     repeated = np.zeros(len(rows), bool)
+    order = rows[rows[by].duplicated(keep=False).to_numpy()].sort_values([by, "doc_id", "tag", "first"]).index
+    value = rows[by].to_numpy()[order]
     repeated[order[1:]] = value[1:] == value[:-1]
     return repeated
 
@@ -121,11 +121,11 @@ def repeated_strings(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     for i, (data, at, n, code) in enumerate(zip(rows["data"], rows["at"], rows["n"], codes)):
         owner.append(np.full(n, i))
         first.append(np.arange(len(text), len(text) + n))
-        text += [b + 2 for b in data[:at]]
-        text.append(258 + int(code))
-        text += [b + 2 for b in data[at + ANCHOR:]]
-        text.append(1)
-    text.append(0)
+        text += data[:at]
+        text.append(256 + int(code))
+        text += data[at + ANCHOR:]
+        text.append(-1)
+    text.append(-2)
     symbols, owner, first = np.array(text), np.concatenate(owner), np.concatenate(first)
     window = np.full(len(text), -1)
     window[first] = np.arange(len(first))
@@ -171,7 +171,10 @@ def earlier_strings(docs: DataFrame, length: int) -> DataFrame:
             yield known.assign(at=-1, key=mixed(known["first"].to_numpy(np.uint64)).view(np.int64), context=0)
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([*batches], ignore_index=True)
+        received = [*batches]
+        if not received:
+            return
+        rows = pd.concat(received, ignore_index=True)
         known = rows["at"] < 0
         yield rows[known].drop(columns="context")
         rows = rows[~known].reset_index(drop=True)
@@ -189,8 +192,9 @@ def earlier_strings(docs: DataFrame, length: int) -> DataFrame:
                                columns=["doc_id", "tag", "first", "n", "at", "key", "data"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([*batches], ignore_index=True)
-        if len(rows):
+        received = [*batches]
+        if received:
+            rows = pd.concat(received, ignore_index=True)
             rows = rows.sort_values("key", ignore_index=True)
             # Whole keys together, some thousand contexts in each suffix array.
             last = rows["key"].ne(rows["key"].shift(-1)).to_numpy()
