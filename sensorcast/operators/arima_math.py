@@ -183,12 +183,22 @@ def one_step_predictions(y, params, order, seasonal_order) -> np.ndarray:
 
 def forecast(y, params, order, seasonal_order, steps: int) -> list[float]:
     """Point forecasts for ``steps`` days after the end of ``y`` (future errors are zero)."""
+    return forecasts_after(y, params, order, seasonal_order, steps, [len(y)])[0]
+
+
+def forecasts_after(y, params, order, seasonal_order, steps: int, lengths) -> list[list[float]]:
+    """The forecasts made after the first n days of ``y``, for each n of ``lengths``."""
     y = np.asarray(y, dtype=float)
     c, m = polynomials(params, order, seasonal_order)
-    e = residuals(y, c, m)
-    if not np.all(np.isfinite(e)):
-        return [math.nan] * steps
-    yy, ee = y.tolist(), e.tolist()
+    e = np.asarray(residuals(y, c, m))
+    reach = max(len(c), len(m)) - 1
+    return [_continued(y[max(0, n - reach):n].tolist(), e[max(0, n - reach):n].tolist(), c, m, steps)
+            if np.all(np.isfinite(e[:n])) else [math.nan] * steps for n in lengths]
+
+
+def _continued(yy: list[float], ee: list[float], c, m, steps: int) -> list[float]:
+    """The next ``steps`` values after the latest values ``yy`` and errors ``ee``."""
+    known = len(yy)
     for _ in range(steps):
         t = len(yy)
         val = 0.0
@@ -200,7 +210,7 @@ def forecast(y, params, order, seasonal_order, steps: int) -> list[float]:
                 val += m[k] * ee[t - k]
         yy.append(val)
         ee.append(0.0)
-    return yy[len(y):]
+    return yy[known:]
 
 
 def kpss_statistic(x: np.ndarray) -> float:

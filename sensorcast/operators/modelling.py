@@ -9,6 +9,7 @@ operations on small per-series tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import zipfile
@@ -31,6 +32,9 @@ VALIDATION_SCHEMA = ("city string, quality_check string, check_mae double, winne
                      "best_seasonal_order array<int>, val_mae double, current_mae double, new_mae double, "
                      "new_order array<int>, new_seasonal_order array<int>, n_models int, "
                      "test_days array<date>, actuals array<double>, predictions array<double>")
+MODEL_KEY = ["city", "model_name"]
+NEW_DAY_SCHEMA = ("city string, model_name string, version int, rolled_to date, forecast_dates array<date>, "
+                  "forecasts array<double>, status string")
 ADVANCE_SCHEMA = ("city string, model_name string, version int, last_day date, rolled_to date, n_new_days int, "
                   "last_value double, state_values array<double>, state_residuals array<double>, "
                   "forecast_dates array<date>, forecasts array<double>, status string")
@@ -72,8 +76,8 @@ def model_partitions(spark: SparkSession) -> int:
     return int(configured) if configured else max(1, spark.sparkContext.defaultParallelism * 8)
 
 
-def _by_series(df: DataFrame, n: int) -> DataFrame:
-    return df.repartition(n, "city")
+def _by_series(df: DataFrame, n: int, *keys: str) -> DataFrame:
+    return df.repartition(n, "city", *keys)
 
 
 def _orders(row) -> tuple[tuple, tuple]:
@@ -289,25 +293,66 @@ def advance_models(series: DataFrame, models: DataFrame) -> DataFrame:
     """Rolls each model through its series' days after its last training day
     without refitting, and forecasts the following days.
 
-    ``series`` is ``(city, day, value)`` covering training history and new
-    days; ``models`` are Production rows with orders, params, ``last_day``
-    and ``last_value``.  The cutoff day takes the model's stored value.
+    ``series`` is ``(city, model_name, day, value)`` covering training history
+    and new days; ``models`` are Production rows with orders, params,
+    ``last_day`` and ``last_value``.  The cutoff day takes the model's stored value.
     """
+    return _with_models(series.select(*MODEL_KEY, "day", "value"), models, _advance_group, ADVANCE_SCHEMA)
+
+
+def model_series(history: DataFrame, since: DataFrame, models: DataFrame) -> DataFrame:
+    """Each model's daily series: its city's history before ``last_day``, then the days it has not seen."""
+    before = history.join(models.select(*MODEL_KEY, "last_day"), "city").where(F.col("day") < F.col("last_day"))
+    return before.select(*MODEL_KEY, "day", "value", F.lit(False).alias("is_imputed")).unionByName(
+        since.select(*MODEL_KEY, "day", "value", "is_imputed"))
+
+
+def _with_models(series: DataFrame, models: DataFrame, step, schema: str) -> DataFrame:
+    """Runs ``step`` on each model's series together with its row of ``models``."""
     spark = series.sparkSession
     ship_package(spark)
     n = model_partitions(spark)
-    cols = ["city", "model_name", "version", "order", "seasonal_order", "params", "last_day", "last_value", "status"]
-    return (_by_series(series.select("city", "day", "value"), n).groupBy("city")
-            .cogroup(_by_series(models.select(*cols), n).groupBy("city"))
-            .applyInPandas(_advance_group, ADVANCE_SCHEMA))
+    # Renaming to the same name keeps these columns apart from those the series took from the models.
+    cols = [F.col(c).alias(c) for c in (*MODEL_KEY, "version", "order", "seasonal_order", "params", "last_day", "last_value", "status")]
+    return (_by_series(series, n, "model_name").groupBy(*MODEL_KEY)
+            .cogroup(_by_series(models.select(*cols), n, "model_name").groupBy(*MODEL_KEY))
+            .applyInPandas(step, schema))
+
+
+def _new_day_group(series: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+    rows = []
+    if not models.empty and not series.empty and models["status"].iloc[0] == "ready":
+        m, s = models.iloc[0], _sorted_values(series)
+        seen, new = s[s["day"] < m["last_day"]], s[s["day"] > m["last_day"]]
+        values = np.concatenate([seen["value"].to_numpy(float), [float(m["last_value"])], new["value"].to_numpy(float)])
+        observed = np.flatnonzero(~new["is_imputed"].to_numpy(bool))
+        made = am.forecasts_after(values, [float(v) for v in m["params"]], *_orders(m), FORECAST_STEPS,
+                                  observed + len(seen) + 2)
+        rows = [(m["city"], m["model_name"], int(m["version"]), day,
+                 [day + dt.timedelta(days=i) for i in range(1, FORECAST_STEPS + 1)], forecasts, "ready")
+                for day, forecasts in zip(new["day"].iloc[observed], made) if np.all(np.isfinite(forecasts))]
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in NEW_DAY_SCHEMA.split(", ")])
+
+
+def forecast_new_days(series: DataFrame, models: DataFrame) -> DataFrame:
+    """The forecasts each model makes at the end of every observed day after its last training day.
+
+    A day's forecasts rest on the days up to it alone, so they do not depend
+    on how many days arrive together.  ``series`` is as ``model_series`` gives it.
+    """
+    return _with_models(series, models.where(F.col("params").isNotNull()), _new_day_group, NEW_DAY_SCHEMA)
 
 
-def forecast_rows(advanced: DataFrame, created_at=None, label: str = FORECAST_LABEL) -> DataFrame:
-    """One forecast batch per series: three dated rows sharing ``created_at``."""
+def forecast_rows(advanced: DataFrame, created_at=None, label: str = FORECAST_LABEL, also: tuple = ()) -> DataFrame:
+    """One forecast batch per row of ``advanced``: three dated rows sharing ``created_at``.
+
+    ``created_at`` is a time or a column of ``advanced``; ``also`` names columns to carry along.
+    """
     stamp = F.lit(created_at).cast("timestamp_ntz") if created_at is not None else F.localtimestamp()
     z = advanced.where(F.col("status") == "ready").select(
-        "city", "version", F.explode(F.arrays_zip("forecast_dates", "forecasts")).alias("z"))
-    rows = z.select(F.col("z.forecast_dates").alias("forecast_date"),
+        *MODEL_KEY, "version", stamp.alias("created_at"), *also,
+        F.explode(F.arrays_zip("forecast_dates", "forecasts")).alias("z"))
+    return z.select(F.abs(F.xxhash64(*MODEL_KEY, "created_at", "z.forecast_dates")).alias("id"),
+                    F.col("z.forecast_dates").alias("forecast_date"),
                     F.col("z.forecasts").alias("predicted_temperature"), F.lit(label).alias("model_version"),
-                    stamp.alias("created_at"), "city", "version")
-    return rows.select(F.abs(F.xxhash64("city", "created_at", "forecast_date")).alias("id"), "*")
+                    "created_at", "city", "version", *also)

@@ -84,8 +84,10 @@ def daily_readings(readings: DataFrame, keys=KEYS) -> DataFrame:
 def readings_since(readings: DataFrame, models: DataFrame, keys=KEYS) -> DataFrame:
     """The daily temperature days each model has not seen yet.
 
-    ``models`` holds ``(keys, version, last_day, last_value)``.  Readings
-    strictly after midnight of ``last_day`` count.  The readings are reduced
+    ``models`` holds ``(keys, model_name, version, last_day, last_value)``, one
+    row for each series and model name.  Readings strictly after midnight of
+    ``last_day`` count.  The oldest ``last_day`` is looked up first, so the scan
+    skips what every model has seen.  The readings are reduced
     to daily sums first (skew-free partial aggregates); readings at exactly
     midnight are summed apart so the cutoff day can leave them out.  The
     cutoff day anchors the interpolation with its mean or, failing that, the
@@ -95,23 +97,26 @@ def readings_since(readings: DataFrame, models: DataFrame, keys=KEYS) -> DataFra
     """
     t = finite(F.col("temperature"))
     at_midnight = F.col("timestamp") == F.to_date("timestamp").cast("timestamp_ntz")
-    daily = (readings.where(t.isNotNull())
+    oldest = F.lit(models.agg(F.min("last_day")).first()[0]).cast("timestamp_ntz")
+    daily = (readings.where((F.col("timestamp") >= oldest) & F.col("temperature").isNotNull() & t.isNotNull())
              .groupBy(*keys, F.to_date("timestamp").alias("day"))
              .agg(F.sum(t).alias("s"), F.count(F.lit(1)).alias("n"),
                   F.sum(F.when(at_midnight, t).otherwise(F.lit(0.0))).alias("s0"),
                   F.count_if(at_midnight).alias("n0")))
-    cut = models.select(*keys, "version", "last_day", "last_value")
+    model = [*keys, "model_name", "version", "last_day"]
+    cut = models.select(*model, "last_value")
     joined = daily.join(cut, keys).where(F.col("day") >= F.col("last_day"))
     mean = (F.when(F.col("day") > F.col("last_day"), F.col("s") / F.col("n"))
             .when(F.col("n") > F.col("n0"), (F.col("s") - F.col("s0")) / (F.col("n") - F.col("n0"))))
-    observed = (joined.select(*keys, "version", "last_day", "day", mean.alias("value"), F.lit(False).alias("_anchor"))
+    observed = (joined.select(*model, "day", mean.alias("value"), F.lit(False).alias("_anchor"))
                 .where(F.col("value").isNotNull()))
-    anchors = cut.select(*keys, "version", "last_day", F.col("last_day").alias("day"),
+    anchors = cut.select(*model, F.col("last_day").alias("day"),
                          F.col("last_value").alias("value"), F.lit(True).alias("_anchor"))
-    whole = Window.partitionBy(*keys)
+    whole = Window.partitionBy(*keys, "model_name")
     points = (observed.unionByName(anchors)
               .withColumn("_last", F.max("day").over(whole))
               .withColumn("_seen_cut", F.max(F.when(~F.col("_anchor") & (F.col("day") == F.col("last_day")), 1)).over(whole))
               .where((F.col("_last") > F.col("last_day")) & ~(F.col("_anchor") & F.col("_seen_cut").isNotNull())))
-    filled = interpolate_days(points.select(*keys, "version", "last_day", "day", "value"), keys + ["version", "last_day"])
-    return filled.where(F.col("day") > F.col("last_day")).select(*keys, "version", "day", "value", "is_imputed")
+    filled = interpolate_days(points.select(*model, "day", "value"), model)
+    return filled.where(F.col("day") > F.col("last_day")).select(
+        *keys, "model_name", "version", "day", "value", "is_imputed")

@@ -93,8 +93,8 @@ def forecast_version_check(latest_batch: DataFrame, production: DataFrame) -> Da
 
 def forecast_dates(production: DataFrame, since: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:
     """The dates each model's next forecast covers: the days after its last data day."""
-    last_new = since.groupBy("city").agg(F.max("day").alias("_last_new"))
-    j = production.join(last_new, "city", "left").withColumn("last_data_day", F.coalesce("_last_new", "last_day"))
+    last_new = since.groupBy("city", "model_name").agg(F.max("day").alias("_last_new"))
+    j = production.join(last_new, ["city", "model_name"], "left").withColumn("last_data_day", F.coalesce("_last_new", "last_day"))
     j = j.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
     return j.select("city", "model_name", "version", F.col("step").cast("int").alias("step"), "last_data_day",
                     F.date_add("last_data_day", F.col("step")).alias("forecast_date"))
@@ -103,13 +103,16 @@ def forecast_dates(production: DataFrame, since: DataFrame, steps: int = FORECAS
 def forecast_skill(pairs: DataFrame, series_df: DataFrame) -> DataFrame:
     """Per city, published forecast error beside a persistence forecast's error.
 
-    Persistence predicts every forecast date with the daily series value of
-    the day before the batch was created.  Only rows with an actual and a
+    Persistence predicts every forecast date with the daily mean of the last
+    observed day before the batch was created; interpolated days are passed
+    over, since they draw on readings that came later.  Only rows with an actual and a
     persistence value are scored; ``skill`` is 1 - mae / persistence_mae
     (positive when the published forecasts beat persistence), null when the
     persistence error is zero or nothing is scored.
     """
-    base = series_df.select("city", F.col("day").alias("base_day"), F.col("value").alias("persistence"))
+    observed = F.last(F.when(~F.col("is_imputed"), F.col("value")), ignorenulls=True)
+    base = series_df.select("city", F.col("day").alias("base_day"),
+                            observed.over(Window.partitionBy("city").orderBy("day")).alias("persistence"))
     p = (pairs.where(F.col("actual").isNotNull())
          .withColumn("base_day", F.date_sub(F.col("forecast_date"), F.col("lead_days") + 1))
          .join(base, ["city", "base_day"]))

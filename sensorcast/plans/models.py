@@ -32,9 +32,8 @@ def _approved(spark: SparkSession, data_dir: str) -> DataFrame:
     return a.select("city", F.col("best_order").alias("order"), F.col("best_seasonal_order").alias("seasonal_order"))
 
 
-def _production(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
-    prod = registry.production_models(_t(spark, data_dir, "model_versions"), _t(spark, data_dir, "promotions"))
-    return prod.where(F.col("model_name") == model_name)
+def _production(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.production_models(_t(spark, data_dir, "model_versions"), _t(spark, data_dir, "promotions"))
 
 
 def search_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,7 @@ def walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validation_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    incumbents = _production(spark, data_dir).where(F.col("status") == "ready").select("city", "order", "seasonal_order")
+    incumbents = _production(spark, data_dir).where((F.col("model_name") == MODEL_NAME) & (F.col("status") == "ready")).select("city", "order", "seasonal_order")
     return modelling.validate(_split(spark, data_dir), incumbents)
 
 
@@ -104,10 +103,8 @@ def register_and_promote(new_versions: DataFrame, versions_root: str, promotions
 def _advanced(spark: SparkSession, data_dir: str) -> DataFrame:
     prod = _production(spark, data_dir)
     readings = _t(spark, data_dir, "sensor_data")
-    since = series.readings_since(readings, prod).select("city", "day", "value")
-    hist = (series.daily_series(readings).join(prod.select("city", "last_day"), "city")
-            .where(F.col("day") < F.col("last_day")).select("city", "day", "value"))
-    return modelling.advance_models(hist.unionByName(since), prod)
+    return modelling.advance_models(
+        modelling.model_series(series.daily_series(readings), series.readings_since(readings, prod), prod), prod)
 
 
 def roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,4 +77,4 @@ def readings_since(spark: SparkSession, data_dir: str, model_name: str = MODEL_N
     prod = registry.production_models(read_table(spark, data_dir, "model_versions"),
                                       read_table(spark, data_dir, "promotions"))
     prod = prod.where(F.col("model_name") == model_name)
-    return series.readings_since(_readings(spark, data_dir), prod)
+    return series.readings_since(_readings(spark, data_dir), prod).drop("model_name")

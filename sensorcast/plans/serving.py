@@ -13,9 +13,8 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _production(spark: SparkSession, data_dir: str, model_name: str = MODEL_NAME) -> DataFrame:
-    prod = registry.production_models(_t(spark, data_dir, "model_versions"), _t(spark, data_dir, "promotions"))
-    return prod.where(F.col("model_name") == model_name)
+def _production(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry.production_models(_t(spark, data_dir, "model_versions"), _t(spark, data_dir, "promotions"))
 
 
 def recent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,8 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_version_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each city's latest forecast came from its Production version."""
-    return serving.forecast_version_check(latest_forecast_batch(spark, data_dir), _production(spark, data_dir))
+    published = _production(spark, data_dir).where(F.col("model_name") == MODEL_NAME)
+    return serving.forecast_version_check(latest_forecast_batch(spark, data_dir), published)
 
 
 def forecast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +77,5 @@ def forecast_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per city, published forecast error against persistence from the day before each batch."""
+    """Per city, published forecast error against persistence from the last observed day before each batch."""
     return serving.forecast_skill(forecast_vs_actual(spark, data_dir), daily_series(_t(spark, data_dir, "sensor_data")))

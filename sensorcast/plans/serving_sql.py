@@ -69,9 +69,14 @@ FROM base, (SELECT unnest([1, 2, 3]) AS step)"""
 
 FORECAST_SKILL = "WITH" + _SERIES + """,
 pairs AS (""" + FORECASTS_WITH_ACTUALS + """),
+observed AS (
+  SELECT city, day, last_value(CASE WHEN NOT is_imputed THEN value END IGNORE NULLS)
+                      OVER (PARTITION BY city ORDER BY day) AS value
+  FROM series
+),
 scored AS (
   SELECT p.city, p.error, p.actual, s.value AS persistence
-  FROM pairs p JOIN series s
+  FROM pairs p JOIN observed s
     ON s.city = p.city AND s.day = CAST(p.forecast_date - (p.lead_days + 1) AS DATE)
   WHERE p.actual IS NOT NULL
 )

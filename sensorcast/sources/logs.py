@@ -78,15 +78,14 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 def loadable_lines(lines: DataFrame) -> DataFrame:
     """Selected lines of files that have at least one eight-field line.
 
-    The per-file test is a partial aggregate (one row per file) and is
-    joined back with a semi join that adaptive execution turns into a
-    broadcast when the file list is small.
+    A line with eight fields proves its own file good, so only the shorter
+    lines, few in a healthy log, are checked against the list of good files.
     """
-    selected = select_history_files(lines)
-    good = (field_counts(selected).groupBy("file_path")
-            .agg(F.max("n_fields").alias("max_fields"))
-            .where(F.col("max_fields") >= LOG_FIELDS).select("file_path"))
-    return selected.join(good, "file_path", "left_semi")
+    counted = field_counts(select_history_files(lines))
+    whole = F.coalesce(F.col("n_fields") >= LOG_FIELDS, F.lit(False))
+    good = counted.where(whole).select("file_path").distinct()
+    short = counted.where(~whole).join(good, "file_path", "left_semi").select(counted.columns)
+    return counted.where(whole).unionByName(short).drop("n_fields")
 
 
 def parse_fields(lines: DataFrame) -> DataFrame:

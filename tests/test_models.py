@@ -70,7 +70,7 @@ def test_fit_job_recovers_an_autoregression_per_series(spark):
 
 
 def test_advance_then_forecast_through_the_job(spark):
-    hist = _series_df(spark, [1.0, 2.0, 16.0], start=D(2024, 3, 1))
+    hist = _series_df(spark, [1.0, 2.0, 16.0], start=D(2024, 3, 1)).withColumn("model_name", F.lit("m"))
     models = spark.createDataFrame(
         [("X", "m", 1, [1, 0, 0], [0, 0, 0, 7], [0.5], D(2024, 3, 3), 16.0, "ready")],
         "city string, model_name string, version int, order array<int>, seasonal_order array<int>, "
@@ -78,7 +78,7 @@ def test_advance_then_forecast_through_the_job(spark):
     r = modelling.advance_models(hist, models).first()
     assert r["forecasts"] == [8.0, 4.0, 2.0]
     assert r["forecast_dates"] == [D(2024, 3, 4), D(2024, 3, 5), D(2024, 3, 6)]
-    more = hist.unionByName(_series_df(spark, [10.0], start=D(2024, 3, 4)))
+    more = hist.unionByName(_series_df(spark, [10.0], start=D(2024, 3, 4)).withColumn("model_name", F.lit("m")))
     r2 = modelling.advance_models(more, models).first()
     assert r2["n_new_days"] == 1 and r2["forecasts"] == [5.0, 2.5, 1.25]
 

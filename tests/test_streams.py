@@ -121,6 +121,14 @@ def test_forecast_stream_emits_once_per_new_day(spark, tmp_path):
     assert [r["predicted_temperature"] for r in out[3:]] == [3.0, 1.5, 0.75]
     assert {r["created_at"] for r in out[3:]} == {T(2024, 3, 5, 9)}
 
+    # The same files in one micro-batch give the same forecasts.
+    at_once = str(tmp_path / "at-once")
+    forecasts.stream_forecasts_to_table(spark, landing, models, history, at_once, str(tmp_path / "cp-at-once"))
+    together = forecasts.emitted_forecasts(spark, at_once)
+    assert {r["batch_id"] for r in together.collect()} == {0}
+    assert together.drop("batch_id").orderBy("created_at", "forecast_date").collect() == [
+        type(r)(**{k: v for k, v in r.asDict().items() if k != "batch_id"}) for r in out]
+
 
 def test_observation_stream_quarantines_apart_and_readers_see_live_rows(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "odd")

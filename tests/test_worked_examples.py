@@ -146,6 +146,28 @@ def test_unseen_days_and_forecast_dates(spark):
     assert [r["forecast_date"] for r in dates] == [D(2024, 3, 11), D(2024, 3, 12), D(2024, 3, 13)]
 
 
+def test_each_model_of_a_city_has_its_own_unseen_days(spark):
+    readings = spark.createDataFrame([(T(2024, 3, d, 9), "X", float(d)) for d in (7, 8, 10)],
+                                     "timestamp timestamp_ntz, city string, temperature double")
+    models = spark.createDataFrame([("X", "a", 1, D(2024, 3, 7), 7.0), ("X", "b", 4, D(2024, 3, 9), 0.0),
+                                    ("X", "c", 2, D(2024, 3, 12), 0.0)],
+                                   "city string, model_name string, version int, last_day date, last_value double")
+    since = series.readings_since(readings, models)
+    assert [(r["model_name"], r["day"].day, r["value"]) for r in since.orderBy("model_name", "day").collect()] == [
+        ("a", 8, 8.0), ("a", 9, 9.0), ("a", 10, 10.0), ("b", 10, 10.0)]
+    first = serving.forecast_dates(models, since).where("step = 1").orderBy("model_name").collect()
+    assert [r["forecast_date"].day for r in first] == [11, 11, 13]
+
+
+def test_short_lines_count_only_in_files_with_a_whole_line(spark):
+    whole, short = "a;b;c;d;e;2024-03-01T00:00:00;temperature;1", "a;b;c;d;e;2024-03-01T00:00:00"
+    lines = spark.createDataFrame([("X", "X/good.csv", 1, whole), ("X", "X/good.csv", 2, short), ("X", "X/good.csv", 3, None),
+                                   ("X", "X/bad.csv", 1, short)], "city string, file_path string, line_no long, line string")
+    assert [(r["file_path"], r["line_no"]) for r in logs.loadable_lines(lines).orderBy("line_no").collect()] == [
+        ("X/good.csv", 1), ("X/good.csv", 2), ("X/good.csv", 3)]
+    assert [r["line_no"] for r in logs.extract_fields(lines).orderBy("line_no").collect()] == [1, 2]
+
+
 def test_latest_batch_keeps_only_the_newest(spark):
     rows = [(i, "X", D(2024, 1, i), float(i), T(2024, 1, 1 if i <= 3 else 2), 1) for i in range(1, 7)]
     df = spark.createDataFrame(rows, "id bigint, city string, forecast_date date, predicted_temperature double, "
