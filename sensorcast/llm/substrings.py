@@ -99,13 +99,16 @@ def joined_runs(runs: pd.DataFrame) -> pd.DataFrame:
     return runs.iloc[starts].assign(n=np.add.reduceat(runs["n"].to_numpy(), starts))
 
 
-def repeats_of(rows: pd.DataFrame, by: str) -> np.ndarray:
-    """Marks all rows but the first in document order among those equal in ``by``."""
-    repeated = np.zeros(len(rows), bool)
-    order = rows[rows[by].duplicated(keep=False).to_numpy()].sort_values([by, "doc_id", "tag", "first"]).index
-    value = rows[by].to_numpy()[order]
-    repeated[order[1:]] = value[1:] == value[:-1]
-    return repeated
+def firsts_and_repeats(rows: pd.DataFrame, by: str) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Of the rows equal in ``by``, the first in document order, and those at other places.
+
+    Rows of one place come from a document that was loaded repeatedly; they count once.
+    """
+    shared = rows[by].duplicated(keep=False).to_numpy()
+    place = [by, "doc_id", "tag", "first"]
+    among = rows[shared].drop_duplicates(place).sort_values(place)
+    again = among[by].duplicated().to_numpy()
+    return pd.concat([rows[~shared], among[~again]]), among[again]
 
 
 def repeated_strings(rows: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -141,7 +144,7 @@ def repeated_strings(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     begins = np.concatenate([[0], np.cumsum(rows["n"])[:-1]])
     found = pd.DataFrame({"string": string, "doc_id": rows["doc_id"].array[owner], "tag": rows["tag"].to_numpy()[owner],
                           "first": rows["first"].to_numpy()[owner] + np.arange(len(owner)) - begins[owner], "n": 1})
-    return joined_runs(found[repeats_of(found, "string")][["doc_id", "tag", "first", "n"]])
+    return joined_runs(firsts_and_repeats(found, "string")[1][["doc_id", "tag", "first", "n"]])
 
 
 def earlier_strings(docs: DataFrame, length: int) -> DataFrame:
@@ -165,9 +168,9 @@ def earlier_strings(docs: DataFrame, length: int) -> DataFrame:
             rows = pd.concat(found, ignore_index=True)
             rows["doc_id"], rows["tag"] = batch["doc_id"].array[rows["doc"]], batch["tag"].to_numpy()[rows["doc"]]
             # Copies within the batch are settled here, so a frequent text sends few rows on.
-            again = repeats_of(rows, "context")
-            known = joined_runs(rows[again][["doc_id", "tag", "first", "n"]])
-            yield rows[~again][["doc_id", "tag", "first", "n", "at", "key", "context"]]
+            rows, again = firsts_and_repeats(rows, "context")
+            known = joined_runs(again[["doc_id", "tag", "first", "n"]])
+            yield rows[["doc_id", "tag", "first", "n", "at", "key", "context"]]
             yield known.assign(at=-1, key=mixed(known["first"].to_numpy(np.uint64)).view(np.int64), context=0)
 
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,15 +179,14 @@ def earlier_strings(docs: DataFrame, length: int) -> DataFrame:
             return
         rows = pd.concat(received, ignore_index=True)
         known = rows["at"] < 0
-        yield rows[known].drop(columns="context")
-        rows = rows[~known].reset_index(drop=True)
-        again = repeats_of(rows, "context")
-        yield joined_runs(rows[again][["doc_id", "tag", "first", "n"]]).assign(at=-1, key=0)
-        rows = rows[~again]
+        yield rows[known].drop(columns="context").drop_duplicates()
+        rows, again = firsts_and_repeats(rows[~known], "context")
+        yield joined_runs(again[["doc_id", "tag", "first", "n"]]).assign(at=-1, key=0)
         yield rows[rows["key"].duplicated(keep=False)].drop(columns="context")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch.drop_duplicates(["doc_id", "tag"])
             encoded = [t.encode("utf-8", "surrogatepass") for t in batch["text"]]
             yield pd.DataFrame([(doc_id, tag, r["first"], r["n"], r["at"], r["key"],
                                  data[r["first"]:r["first"] + r["n"] + length - 1])
@@ -194,7 +196,7 @@ def earlier_strings(docs: DataFrame, length: int) -> DataFrame:
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         received = [*batches]
         if received:
-            rows = pd.concat(received, ignore_index=True)
+            rows = pd.concat(received, ignore_index=True).drop_duplicates(["doc_id", "tag", "first"])
             rows = rows.sort_values("key", ignore_index=True)
             # Whole keys together, some thousand contexts in each suffix array.
             last = rows["key"].ne(rows["key"].shift(-1)).to_numpy()

@@ -51,6 +51,16 @@ def test_repeated_strings_match_brute_force(spark, odd_texts):
         assert sum(s.end - s.start for s in got[i].spans) == sum(covered)
 
 
+def test_a_text_loaded_twice_keeps_one_copy_of_its_strings(spark):
+    rng = random.Random(5)
+    text, other = (" ".join(f"w{rng.random()}" for _ in range(30)) for _ in range(2))
+    rows = [(1, text), (1, text), (2, other + text[:200]), (2, other + text[:200]), (None, other), (None, other)]
+    for parts in (1, 6):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        got = {(r.doc_id, r.kept_text) for r in substrings.remove_repeats(docs).collect()}
+        assert got == {(1, text), (2, other), (None, "")}
+
+
 def test_fingerprint_groups_match_brute_force(spark, odd_texts):
     import xxhash
     got = {r.doc_id: r for r in simhash.near_duplicates(documents(spark, odd_texts)).collect()}
