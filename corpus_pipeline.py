@@ -28,10 +28,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id, or one of its repeated rows."""
-    kept = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    found = docs.alias("d").join(kept.alias("k"), F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")), "left_semi")
-    return found.dropDuplicates(["doc_id"])
+    """One row of each near-duplicate group: the one with the smallest id, null ids last.
+
+    Different texts may share an id, so a row is known by its id and its text's hash.
+    """
+    tagged = docs.withColumn("__tag", F.xxhash64("text"))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("__tag").alias("tag"))
+    kept = near_duplicates(tagged.withColumn("__key", key), "__key").select("component_id.*").distinct().alias("k")
+    same = F.col("d.doc_id").eqNullSafe(F.col("k.id")) & (F.col("d.__tag") == F.col("k.tag"))
+    return tagged.alias("d").join(kept, same, "left_semi").dropDuplicates(["doc_id", "__tag"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sensorcast.llm import components, extraction, licences, mixing, neighbours, packing, quality, simhash, substrings, toxicity, urls
 from sensorcast.llm.common import literal_table
 from sensorcast.llm.suffixes import suffix_array
@@ -79,6 +80,14 @@ def test_fingerprint_groups_match_brute_force(spark, odd_texts):
     assert {i: r.component_id for i, r in got.items()} == group
 
 
+def test_one_row_of_each_group_stays_where_texts_share_ids(spark):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join(f"w{rng.random()}" for _ in range(40)) for _ in range(4))
+    docs = spark.createDataFrame([(1, a), (1, b), (1, b), (2, a), (None, c), (None, d), (3, d), (None, a)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, a), (1, b), (0, c), (3, d)])
+
+
 def test_bit_planes_find_exactly_the_near_prints():
     rng = np.random.default_rng(2)
     prints = np.unique(rng.integers(0, 1 << 12, 300, dtype=np.int64) | np.int64(-1 << 60))
