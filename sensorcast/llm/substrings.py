@@ -5,6 +5,8 @@ substring by hash.  Equal strings have equal anchors, so strings need to be
 compared only where anchors agree.  Adjacent strings with one anchor form a
 context; equal contexts are settled at once, and contexts that share an anchor
 but differ go into a suffix array, where equal strings stand side by side.
+Where too many contexts share an anchor, each of their strings is settled by
+its own hash instead, so no anchor has to fit one task.
 """
 
 from __future__ import annotations
@@ -147,10 +149,10 @@ def repeated_strings(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     return joined_runs(firsts_and_repeats(found, "string")[1][["doc_id", "tag", "first", "n"]])
 
 
-def earlier_strings(docs: DataFrame, length: int) -> DataFrame:
+def earlier_strings(docs: DataFrame, length: int, anchor_rows: int) -> DataFrame:
     """``(doc_id, tag, first, n)``: runs of strings of ``length`` bytes that also start earlier.
 
-    ``docs`` holds ``(doc_id, tag, text)``.
+    ``docs`` holds ``(doc_id, tag, text)``.  At most ``anchor_rows`` contexts of one anchor are compared in one place.
     """
     place = PLACE.format(docs.schema["doc_id"].dataType.simpleString())
 
@@ -173,6 +175,24 @@ def earlier_strings(docs: DataFrame, length: int) -> DataFrame:
             yield rows[["doc_id", "tag", "first", "n", "at", "key", "context"]]
             yield known.assign(at=-1, key=mixed(known["first"].to_numpy(np.uint64)).view(np.int64), context=0)
 
+    def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashing = RollingHash()
+        for batch in batches:
+            batch = batch.drop_duplicates(["doc_id", "tag"])
+            found, size = [], 0
+            for i, (doc_id, tag, text, runs) in enumerate(zip(batch["doc_id"], batch["tag"], batch["text"], batch["runs"]), 1):
+                data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+                first = np.concatenate([np.arange(r["first"], r["first"] + r["n"]) for r in runs])
+                string = mixed(hashing.of(hashing.sums(data), first, first + length)).view(np.int64)
+                found.append(pd.DataFrame({"doc_id": doc_id, "tag": tag, "first": first, "n": 1, "at": 0, "key": string, "context": string}))
+                size += len(first)
+                if size > CHUNK or i == len(batch):
+                    rows, again = firsts_and_repeats(pd.concat(found, ignore_index=True), "context")
+                    yield rows
+                    yield joined_runs(again[["doc_id", "tag", "first", "n"]]).assign(
+                        at=-1, key=lambda x: mixed(x["first"].to_numpy(np.uint64)).view(np.int64), context=0)
+                    found, size = [], 0
+
     def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         received = [*batches]
         if not received:
@@ -208,8 +228,15 @@ def earlier_strings(docs: DataFrame, length: int) -> DataFrame:
     # An explicit number of partitions, since adaptive merging sees bytes and not the sorting they cost.
     spark = docs.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    settled = stored(docs.mapInPandas(anchors, f"{place}, at long, key long, context long").repartition(parts, "key").mapInPandas(
-        settle, f"{place}, at long, key long"), "string-contexts")
+    schema = f"{place}, at long, key long, context long"
+    found = stored(docs.mapInPandas(anchors, schema), "string-contexts")
+    large = stored(found.where("at >= 0").groupBy("key").count().where(F.col("count") > anchor_rows).select("key"), "large-anchors")
+    shared = (found["key"] == large["key"]) & (found["at"] >= 0)
+    large_runs = found.join(large, shared, "left_semi").groupBy("doc_id", "tag").agg(F.collect_set(F.struct("first", "n")).alias("runs"))
+    strings = docs.join(large_runs, docs["doc_id"].eqNullSafe(large_runs["doc_id"]) & (docs["tag"] == large_runs["tag"])).select(
+        docs["doc_id"], docs["tag"], "text", "runs").mapInPandas(single, schema)
+    settled = stored(found.join(large, shared, "left_anti").unionByName(strings).repartition(parts, "key").mapInPandas(
+        settle, f"{place}, at long, key long"), "settled-contexts")
     open_runs = settled.where("at >= 0").groupBy("doc_id", "tag").agg(F.collect_list(F.struct("first", "n", "at", "key")).alias("runs"))
     same = docs["doc_id"].eqNullSafe(open_runs["doc_id"]) & (docs["tag"] == open_runs["tag"])
     data = docs.join(open_runs, same).select(docs["doc_id"], docs["tag"], "text", "runs").mapInPandas(
@@ -229,7 +256,8 @@ def covered_spans(runs: list, length: int) -> list[tuple[int, int]]:
     return spans
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100,
+                   anchor_rows: int = 2000) -> DataFrame:
     """Adds ``spans`` (removed byte ranges), ``kept`` (the remaining bytes) and ``kept_text`` to every row.
 
     ``kept_text`` leaves out characters that a span cuts in two.
@@ -243,7 +271,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ship_package(docs.sparkSession)
     text: Column = F.coalesce(F.col(text_col), F.lit(""))
     own = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("tag"), text.alias("text"))
-    runs = earlier_strings(own.where(F.octet_length("text") >= length), length).groupBy("doc_id", "tag").agg(
+    runs = earlier_strings(own.where(F.octet_length("text") >= length), length, anchor_rows).groupBy("doc_id", "tag").agg(
         F.collect_list(F.struct("first", "n")).alias("runs")).alias("r")
 
     @F.pandas_udf("struct<spans:array<struct<start:bigint,end:bigint>>,kept:binary,kept_text:string>")

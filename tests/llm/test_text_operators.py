@@ -38,8 +38,9 @@ def test_suffix_array_matches_sorting():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeated_strings_match_brute_force(spark, odd_texts):
-    got = {r.doc_id: r for r in substrings.remove_repeats(documents(spark, odd_texts)).collect()}
+@pytest.mark.parametrize("anchor_rows", [2000, 1, 0])
+def test_repeated_strings_match_brute_force(spark, odd_texts, anchor_rows):
+    got = {r.doc_id: r for r in substrings.remove_repeats(documents(spark, odd_texts), anchor_rows=anchor_rows).collect()}
     seen = set()
     for i, text in enumerate(odd_texts):
         data = (text or "").encode()
@@ -62,6 +63,23 @@ def test_a_text_loaded_twice_keeps_one_copy_of_its_strings(spark):
         assert got == {(1, text), (2, other), (None, "")}
 
 
+def test_a_common_phrase_is_not_compared_in_one_place(spark, monkeypatch):
+    rng = random.Random(8)
+    word = lambda: f"{rng.random():.12f}"
+    phrase = " ".join(word() for _ in range(6))
+    texts = [f"{word()} {word()} {word()} {word()} {phrase} {word()} {word()} {word()} {word()}" for _ in range(60)]
+    crowded = spark.sparkContext.accumulator(0)
+    original = substrings.repeated_strings
+
+    def counting(rows, length):
+        crowded.add(int((rows["key"].value_counts() > 20).sum()))
+        return original(rows, length)
+
+    monkeypatch.setattr(substrings, "repeated_strings", counting)
+    rows = substrings.earlier_strings(documents(spark, texts).selectExpr("doc_id", "xxhash64(text) AS tag", "text"), 100, 20)
+    assert rows.count() == 0 and crowded.value == 0
+
+
 def test_fingerprint_groups_match_brute_force(spark, odd_texts):
     import xxhash
     got = {r.doc_id: r for r in simhash.near_duplicates(documents(spark, odd_texts)).collect()}
