@@ -1,7 +1,8 @@
 """Packing documents into training sequences with their lexical neighbours.
 
 Documents become token ids.  Whole windows of a long document are sequences of
-their own; what remains of each document is packed.  The remainders are dealt
+their own; what remains of each document is packed.  The remainders are ordered
+so that those with rare tokens in common stand together, and that order is cut
 into shards with a BM25 inverted index each: for a seed document the index
 returns unused neighbours, best first, and they fill the seed's window.
 """
@@ -83,6 +84,23 @@ def document_frequencies(pieces: DataFrame) -> dict[int, int]:
     return dict(pieces.select("ids").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n")).collect())
 
 
+def marking_tokens(idf: np.ndarray, shared: np.ndarray, levels: int = 4):
+    """A column function: for each text, ``levels`` of its tokens by weighted MinHash.
+
+    Two texts get the same token at a level as often as their tokens agree,
+    weighed by rarity.  Tokens that only one text has (not ``shared``) link nothing and come last.
+    """
+    draws = np.random.default_rng(7).standard_exponential((levels, len(idf)))
+    ranks = np.where(shared, draws / np.maximum(idf, 1e-9) ** 2, np.inf)
+
+    @F.pandas_udf("array<int>")
+    def tokens(ids: pd.Series) -> pd.Series:
+        texts = [np.frombuffer(x, "<u4") for x in ids]
+        return pd.Series([t[ranks[:, t].argmin(axis=1)].astype(np.int32) for t in texts], dtype=object)
+
+    return tokens
+
+
 class InvertedIndex:
     """BM25 over one shard: postings by token with each document's weight."""
 
@@ -157,18 +175,35 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     idf = np.zeros(max(frequencies, default=0) + 1)
     for token, df in frequencies.items():
         idf[token] = np.log(1 + (n - df + 0.5) / (df + 0.5))
-    shards = max(1, -(-n // shard_docs))
+    shared = np.zeros(len(idf), bool)
+    shared[[token for token, df in frequencies.items() if df > 1]] = True
 
-    def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("row", ignore_index=True)
+    def pack_rows(rows: pd.DataFrame) -> pd.DataFrame:
         texts = [np.frombuffer(x, "<u4") for x in rows["ids"]]
         placed = pack_shard(texts, idf, mean_length, window, min_piece)
         at = np.array([p[0] for p in placed])
+        # A seed is used up by its sequence, so its row names the sequence.
+        seeds = {p[3]: int(rows["row"].iloc[p[0]]) for p in placed if p[4] == 0}
         return pd.DataFrame({
             "doc_id": rows["doc_id"].iloc[at].array, "start": rows["start"].to_numpy()[at] + [p[1] for p in placed],
             "length": [p[2] - p[1] for p in placed], "doc_tokens": rows["doc_tokens"].to_numpy()[at],
             "ids": [texts[d][a:b].tobytes() for d, a, b, _, _ in placed],
-            "sequence_id": [(int(key[0]) << 32) + p[3] for p in placed], "offset": [p[4] for p in placed]})
+            "sequence_id": [seeds[p[3]] for p in placed], "offset": [p[4] for p in placed]})
 
-    packed = rest.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))).groupBy("shard").applyInPandas(pack, whole.schema)
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting = pd.DataFrame()
+        for batch in batches:
+            waiting = pd.concat([waiting, batch], ignore_index=True) if len(waiting) else batch
+            while len(waiting) >= 2 * shard_docs:
+                yield pack_rows(waiting[:shard_docs])
+                waiting = waiting[shard_docs:]
+        # The last shards are cut evenly.
+        for at in np.array_split(np.arange(len(waiting)), -(-len(waiting) // shard_docs) or 1):
+            if len(at):
+                yield pack_rows(waiting.iloc[at])
+
+    # Several shards in each range; the row sets equal texts apart, so a frequent one spreads over ranges.
+    ranges = int(max(1, min(n // (2 * shard_docs), max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n // (64 * shard_docs)))))
+    near = rest.withColumn("near", marking_tokens(idf, shared)("ids"))
+    packed = near.repartitionByRange(ranges, "near", "row").sortWithinPartitions("near", "row").drop("near").mapInPandas(pack, whole.schema)
     return whole.unionByName(packed)

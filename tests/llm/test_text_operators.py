@@ -174,6 +174,21 @@ def test_packing_holds_every_token_once(spark, odd_texts):
         assert sum(p.length for p in own) <= 64
 
 
+def test_windows_hold_related_texts_in_many_shards(spark):
+    rng = random.Random(9)
+    # Invented topics: each has words of its own among words that all share.
+    common = [f"common{i}" for i in range(50)]
+    topics = [[f"{rng.randrange(10 ** 6)}" for _ in range(12)] for _ in range(40)]
+    texts = [" ".join(rng.choice(topics[i % 40]) if rng.random() < 0.5 else rng.choice(common) for _ in range(30)) for i in range(1600)]
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack_documents(documents(spark, texts), file, window=512, shard_docs=40).collect()
+    windows = {}
+    for p in pieces:
+        windows.setdefault(p.sequence_id, []).append(p.doc_id % 40)
+    same = [np.mean([t == w[0] for t in w[1:]]) for w in windows.values() if len(w) > 1]
+    assert np.mean(same) > 0.5
+
+
 def test_licence_notices_in_other_words(spark):
     texts = ["Some text.\nReleased under the MIT Licence", "SPDX-License-Identifier: MIT", "the MIT License is short",
              "Copyright (c) 2020 A. Nobody\nLICENSED under the Apache License, version 2.0", None, ""]
