@@ -100,7 +100,11 @@ def search_shard(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         hit = np.zeros(len(ids), bool)
         for t in range(hashing.tables):
             hit |= visit[i, t][home[:, t]]
-        at = np.flatnonzero(hit & (ids != query_ids[i]))
+        others = ids != query_ids[i]
+        at = np.flatnonzero(hit & others)
+        if len(at) < k:
+            # Too few in the visited buckets: all vectors of the shard are scored.
+            at = np.flatnonzero(others)
         # Row sums, so that equal vectors get equal scores wherever they stand.
         score = (vectors[at] * query).sum(axis=1)
         best = np.argsort(-score, kind="stable")[:k]

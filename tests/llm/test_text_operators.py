@@ -245,6 +245,13 @@ def test_neighbours_reach_recall_and_leave_out_bad_vectors(spark):
     assert len(found) == 45
 
 
+def test_few_vectors_all_answer(spark):
+    vectors = np.random.default_rng(10).standard_normal((15, 16))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(rows, F.col("vec_id") < 5, k=20).collect()
+    assert sorted((r.query_id, r.vec_id) for r in got) == [(q, v) for q in range(5) for v in range(15) if v != q]
+
+
 def test_toxicity_separates_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
