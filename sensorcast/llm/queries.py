@@ -13,6 +13,7 @@ from sensorcast.llm.licences import known_digests, scan_licences
 from sensorcast.llm.mixing import mix_sources
 from sensorcast.llm.neighbours import nearest_neighbours
 from sensorcast.llm.packing import pack_documents
+from sensorcast.llm.passages import remove_earlier_passages
 from sensorcast.llm.quality import judge_by_host
 from sensorcast.llm.simhash import near_duplicates
 from sensorcast.llm.substrings import remove_repeats
@@ -83,3 +84,10 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(docs).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), length.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def earlier_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the 50-word passages that an earlier document holds."""
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return remove_earlier_passages(read(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_words", gone.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
