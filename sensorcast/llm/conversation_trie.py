@@ -110,20 +110,21 @@ def subtree_totals(tree: DataFrame, values: list[str]) -> DataFrame:
         # Compress: an only child takes its parent's place.  Of two neighbours in a chain at most one goes: the upper
         # one where this round's bit of the depth is 0 above and 1 below.  Depths grow downwards, so every pair gets its turn.
         bit = f"shiftright({{}}.depth, {turn % levels}) & 1"
-        pairs = inner.alias("v").where("kids = 1 AND parent IS NOT NULL").join(
+        gone = inner.alias("v").where("kids = 1 AND parent IS NOT NULL").join(
             inner.alias("c"), F.col("c.parent") == F.col("v.node")).where(
-            f"{bit.format('v')} = 0 AND (c.kids <> 1 OR {bit.format('c')} = 1)")
-        gone = stored(pairs.select(
+            f"{bit.format('v')} = 0 AND (c.kids <> 1 OR {bit.format('c')} = 1)").select(
             F.col("v.node").alias("gone"), F.col("v.parent").alias("above"), F.col("c.node").alias("node"),
             *[(F.col(f"v.{v}") + F.col(f"c.up_{v}")).alias(f"own_{v}") for v in values],
-            *[(F.col(f"v.{v}") + F.col(f"v.up_{v}")).alias(f"pass_{v}") for v in values]), "bridged")
-        bridged.append(gone)
-        left = stored(inner.join(gone.select(F.col("gone").alias("node")), "node", "left_anti").join(
-            gone.drop("gone"), "node", "left").select(
-            "node", F.coalesce("above", "parent").alias("parent"), "depth", *values,
+            *[(F.col(f"v.{v}") + F.col(f"v.up_{v}")).alias(f"pass_{v}") for v in values])
+        # An only child keeps the row of the parent it replaces beside its own.
+        rows = stored(inner.join(gone, "node", "left").select(
+            "node", F.coalesce("above", "parent").alias("parent"), "depth", "gone", *values, *[f"own_{v}" for v in values],
             *[plus(f"up_{v}", f"pass_{v}").alias(f"up_{v}") for v in values]), "contraction")
-        if left.isEmpty():
+        if rows.isEmpty():
             break
+        replaced = rows.where("gone IS NOT NULL").select("node", "gone", *[f"own_{v}" for v in values])
+        bridged.append(replaced)
+        left = rows.join(replaced.select(F.col("gone").alias("node")), "node", "left_anti").drop("gone", *[f"own_{v}" for v in values])
     known = finished[0]
     for more in finished[1:]:
         known = known.unionByName(more)

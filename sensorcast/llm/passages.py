@@ -65,6 +65,16 @@ def passages_of(texts: list[bytes], length: int, anchor: int) -> pd.DataFrame:
     return pd.concat(found, ignore_index=True)
 
 
+def join_unique(rows: DataFrame, table: DataFrame, keys: list[str], counts: DataFrame) -> DataFrame:
+    """Inner join with a table that has each key once; ``counts`` holds the number of ``rows`` (``copies``) for each key.
+
+    A key with more than a thousandth of the rows would fill one task.  Fewer than
+    a thousand keys can have that many, so these are joined by broadcast.
+    """
+    frequent = F.broadcast(counts.where(F.col("copies") > F.lit(rows.count() / 1000)).select(keys))
+    return rows.join(F.broadcast(table.join(frequent, keys)), keys).unionByName(rows.join(frequent, keys, "left_anti").join(table, keys))
+
+
 def earlier_passages(docs: DataFrame, length: int, anchor: int, shard_passages: int) -> DataFrame:
     """``(place, tag, spans)``: the words of each document that an earlier one covers.
 
@@ -114,10 +124,12 @@ def earlier_passages(docs: DataFrame, length: int, anchor: int, shard_passages:
         return shard[["key", "passage", "place"]].assign(spans=spans)
 
     found = stored(docs.mapInPandas(find, f"place bigint, tag bigint, {PASSAGE}"), "passages")
-    shared = found.groupBy("key").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a < b").select("key")
-    repeated = stored(found.join(shared, "key"), "shared-passages")
+    shared = stored(found.groupBy("key").agg(F.min("place").alias("a"), F.max("place").alias("b"), F.count("*").alias("copies"))
+                    .where("a < b").select("key", "copies"), "shared-anchors")
+    repeated = stored(join_unique(found, shared.select("key"), ["key"], shared), "shared-passages")
     # One document stands for all that hold the same passage: the earliest.
-    owners = repeated.groupBy("key", "passage").agg(F.min(F.struct("place", "tag", "first", "n")).alias("o"))
+    owners = stored(repeated.groupBy("key", "passage").agg(
+        F.min(F.struct("place", "tag", "first", "n")).alias("o"), F.count("*").alias("copies")), "distinct-passages")
     # An anchor with very many different passages is compared window by window, so that it need not fit one shard.
     common = owners.groupBy("key").count().where(F.col("count") > shard_passages).select("key", F.lit(True).alias("common"))
     common = stored(common, "common-anchors")
@@ -134,7 +146,9 @@ def earlier_passages(docs: DataFrame, length: int, anchor: int, shard_passages:
     places = repeated.join(common, "key", "left_anti").unionByName(
         passages.where("common").select(repeated.columns))
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), (F.col("n") + length - 1).alias("end")))
-    covered = places.join(matched, ["key", "passage"]).select(
+    copies = owners.select("key", "passage", "copies").unionByName(
+        passages.where("common").groupBy("key", "passage").agg(F.count("*").alias("copies")))
+    covered = join_unique(places, matched, ["key", "passage"], copies).select(
         "place", "tag", "first", F.explode(F.when(F.col("place") > F.col("earliest"), whole).otherwise(F.col("spans"))).alias("s"))
     return covered.groupBy("place", "tag").agg(F.collect_set(
         F.struct((F.col("first") + F.col("s.start")).alias("start"), (F.col("first") + F.col("s.end")).alias("end"))).alias("spans"))
