@@ -192,27 +192,47 @@ def forecasts_after(y, params, order, seasonal_order, steps: int, lengths) -> li
     c, m = polynomials(params, order, seasonal_order)
     e = np.asarray(residuals(y, c, m))
     reach = max(len(c), len(m)) - 1
-    return [_continued(y[max(0, n - reach):n].tolist(), e[max(0, n - reach):n].tolist(), c, m, steps)
+    return [continued(y[max(0, n - reach):n].tolist(), e[max(0, n - reach):n].tolist(), c, m, steps)
             if np.all(np.isfinite(e[:n])) else [math.nan] * steps for n in lengths]
 
 
-def _continued(yy: list[float], ee: list[float], c, m, steps: int) -> list[float]:
+def continued(yy: list[float], ee: list[float], c, m, steps: int) -> list[float]:
     """The next ``steps`` values after the latest values ``yy`` and errors ``ee``."""
     known = len(yy)
     for _ in range(steps):
-        t = len(yy)
         val = 0.0
-        for k in range(1, len(c)):
-            if t >= k:
-                val -= c[k] * yy[t - k]
-        for k in range(1, len(m)):
-            if t >= k:
-                val += m[k] * ee[t - k]
+        for k in range(1, min(len(c) - 1, len(yy)) + 1):
+            val -= c[k] * yy[-k]
+        for k in range(1, min(len(m) - 1, len(ee)) + 1):
+            val += m[k] * ee[-k]
         yy.append(val)
         ee.append(0.0)
     return yy[known:]
 
 
+def errors_after(values, errors, new, c: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """One-step errors of the ``new`` days that follow the latest ``values`` and ``errors``."""
+    if not len(new):
+        return np.zeros(0)
+    back = len(c) - 1
+    known = np.concatenate([np.zeros(max(0, back - len(values))), values, new])
+    u = np.convolve(known, c)[len(known) - len(new):len(known)]
+    taps = [(k, float(m[k])) for k in range(1, len(m)) if m[k] != 0.0]
+    e = [0.0] * max(0, len(m) - 1 - len(errors)) + list(errors)
+    for ut in u.tolist():
+        e.append(ut - sum(mk * e[-k] for k, mk in taps))
+    return np.array(e[len(e) - len(new):])
+
+
+def shock_weights(c: np.ndarray, m: np.ndarray, steps: int) -> list[float]:
+    """What one unit of error adds to the same day and to each of the days after it."""
+    weights: list[float] = []
+    for k in range(steps):
+        own = float(m[k]) if k < len(m) else 0.0
+        weights.append(own - sum(float(c[j]) * weights[k - j] for j in range(1, min(k, len(c) - 1) + 1)))
+    return weights
+
+
 def kpss_statistic(x: np.ndarray) -> float:
     """KPSS level-stationarity statistic with the short Newey-West lag (Kwiatkowski et al., 1992)."""
     n = len(x)

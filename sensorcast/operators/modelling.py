@@ -343,16 +343,22 @@ def forecast_new_days(series: DataFrame, models: DataFrame) -> DataFrame:
     return _with_models(series, models.where(F.col("params").isNotNull()), _new_day_group, NEW_DAY_SCHEMA)
 
 
+def stamped_forecasts(rows: DataFrame, created_at=None, label: str = FORECAST_LABEL, also: tuple = ()) -> DataFrame:
+    """Dated forecasts as rows of the forecasts table: one shared ``created_at`` and an id of their own.
+
+    ``created_at`` is a time or a column of ``rows``; ``also`` names columns to carry along.
+    """
+    stamp = F.lit(created_at).cast("timestamp_ntz") if created_at is not None else F.localtimestamp()
+    return rows.withColumn("created_at", stamp).select(
+        F.abs(F.xxhash64(*MODEL_KEY, "created_at", "forecast_date")).alias("id"), "forecast_date", "predicted_temperature",
+        F.lit(label).alias("model_version"), "created_at", "city", "version", *also)
+
+
 def forecast_rows(advanced: DataFrame, created_at=None, label: str = FORECAST_LABEL, also: tuple = ()) -> DataFrame:
     """One forecast batch per row of ``advanced``: three dated rows sharing ``created_at``.
 
     ``created_at`` is a time or a column of ``advanced``; ``also`` names columns to carry along.
     """
-    stamp = F.lit(created_at).cast("timestamp_ntz") if created_at is not None else F.localtimestamp()
-    z = advanced.where(F.col("status") == "ready").select(
-        *MODEL_KEY, "version", stamp.alias("created_at"), *also,
-        F.explode(F.arrays_zip("forecast_dates", "forecasts")).alias("z"))
-    return z.select(F.abs(F.xxhash64(*MODEL_KEY, "created_at", "z.forecast_dates")).alias("id"),
-                    F.col("z.forecast_dates").alias("forecast_date"),
-                    F.col("z.forecasts").alias("predicted_temperature"), F.lit(label).alias("model_version"),
-                    "created_at", "city", "version", *also)
+    z = advanced.where(F.col("status") == "ready").select("*", F.explode(F.arrays_zip("forecast_dates", "forecasts")).alias("z"))
+    dated = z.withColumns({"forecast_date": F.col("z.forecast_dates"), "predicted_temperature": F.col("z.forecasts")})
+    return stamped_forecasts(dated, created_at, label, also)

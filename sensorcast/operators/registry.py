@@ -61,6 +61,11 @@ def production_models(versions: DataFrame, promotions: DataFrame) -> DataFrame:
         "status", "promoted_at")
 
 
+def with_variance(production: DataFrame, versions: DataFrame) -> DataFrame:
+    """Production rows with the error variance ``sigma2`` of their version."""
+    return production.join(distinct_versions(versions).select(*VERSION_KEY, "sigma2"), VERSION_KEY)
+
+
 def model_stages(versions: DataFrame, promotions: DataFrame) -> DataFrame:
     """Registry stage of every version: Production, Archived (promoted before) or None."""
     last = promotions.groupBy(*VERSION_KEY).agg(F.max("promoted_at").alias("last_promoted_at"))

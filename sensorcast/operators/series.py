@@ -81,7 +81,7 @@ def daily_readings(readings: DataFrame, keys=KEYS) -> DataFrame:
         *[F.avg(finite(F.col(m))).alias(m) for m in METRICS], F.count(F.lit(1)).alias("n_rows"))
 
 
-def readings_since(readings: DataFrame, models: DataFrame, keys=KEYS) -> DataFrame:
+def readings_since(readings: DataFrame, models: DataFrame, keys=KEYS, from_last_value: bool = False) -> DataFrame:
     """The daily temperature days each model has not seen yet.
 
     ``models`` holds ``(keys, model_name, version, last_day, last_value)``, one
@@ -91,8 +91,9 @@ def readings_since(readings: DataFrame, models: DataFrame, keys=KEYS) -> DataFra
     to daily sums first (skew-free partial aggregates); readings at exactly
     midnight are summed apart so the cutoff day can leave them out.  The
     cutoff day anchors the interpolation with its mean or, failing that, the
-    model's ``last_value``; only later days are returned, and a series with
-    no later day gives none.  After the one join with the small model table,
+    model's ``last_value``; ``from_last_value`` always takes the latter, which is
+    right where the model has already seen the whole cutoff day.  Only later days
+    are returned, and a series with no later day gives none.  After the one join with the small model table,
     every step is a window over the series' daily rows.
     """
     t = finite(F.col("temperature"))
@@ -105,7 +106,8 @@ def readings_since(readings: DataFrame, models: DataFrame, keys=KEYS) -> DataFra
                   F.count_if(at_midnight).alias("n0")))
     model = [*keys, "model_name", "version", "last_day"]
     cut = models.select(*model, "last_value")
-    joined = daily.join(cut, keys).where(F.col("day") >= F.col("last_day"))
+    unseen = F.col("day") > F.col("last_day") if from_last_value else F.col("day") >= F.col("last_day")
+    joined = daily.join(cut, keys).where(unseen)
     mean = (F.when(F.col("day") > F.col("last_day"), F.col("s") / F.col("n"))
             .when(F.col("n") > F.col("n0"), (F.col("s") - F.col("s0")) / (F.col("n") - F.col("n0"))))
     observed = (joined.select(*model, "day", mean.alias("value"), F.lit(False).alias("_anchor"))

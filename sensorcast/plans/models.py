@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import modelling, registry, series
+from ..operators import modelling, registry, series, states
 from ..schemas import MODEL_NAME, read_table
-from ..session import shared_dir
+from ..session import run_folder, shared_dir
 from ..sources import tables
 
 
@@ -100,26 +100,73 @@ def register_and_promote(new_versions: DataFrame, versions_root: str, promotions
      .write.mode("append").parquet(promotions_root))
 
 
-def _advanced(spark: SparkSession, data_dir: str) -> DataFrame:
-    prod = _production(spark, data_dir)
-    readings = _t(spark, data_dir, "sensor_data")
-    return modelling.advance_models(
-        modelling.model_series(series.daily_series(readings), series.readings_since(readings, prod), prod), prod)
+def _stateful(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production models with their stored state."""
+    versions = _t(spark, data_dir, "model_versions")
+    return states.with_stored_state(registry.with_variance(_production(spark, data_dir), versions), _t(spark, data_dir, "model_states"))
+
+
+def _rebuilt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of usable Production models that have none stored, from the history they were trained on."""
+    versions, readings = _t(spark, data_dir, "model_versions"), _t(spark, data_dir, "sensor_data")
+    stored = _t(spark, data_dir, "model_states").select(*registry.VERSION_KEY)
+    lacking = states.usable(registry.with_variance(_production(spark, data_dir), versions)).join(stored, registry.VERSION_KEY, "left_anti")
+    history = series.daily_series(readings.join(lacking.select("city").distinct(), "city", "left_semi"))
+    seen = history.join(lacking.select("city", "model_name", "last_day"), "city").where(F.col("day") < F.col("last_day"))
+    made = modelling.advance_models(seen, lacking).select(
+        *registry.VERSION_KEY, F.col("state_values").alias("recent_values"), F.col("state_residuals").alias("recent_residuals"))
+    return lacking.join(made, registry.VERSION_KEY)
+
+
+def _rolled(spark: SparkSession, data_dir: str, rebuild: bool) -> DataFrame:
+    models = _stateful(spark, data_dir)
+    if rebuild:
+        models = models.unionByName(_rebuilt(spark, data_dir))
+    return states.roll_states(models, series.readings_since(_t(spark, data_dir, "sensor_data"), models))
+
+
+def model_residual_state(spark: SparkSession, data_dir: str, states_root: str | None = None) -> DataFrame:
+    """Each Production model's latest values and errors after its new days, written as a table to resume from.
+
+    ``states_root`` is the folder of that table, by default one of this run.
+    ``resume_states`` continues from it.
+    """
+    root = states_root or f"{run_folder(spark, 'model-states')}/states"
+    _rolled(spark, data_dir, rebuild=False).write.parquet(root)
+    return spark.read.parquet(root).select(*registry.VERSION_KEY, "state_day", "n_new_days", "recent_values", "recent_residuals")
+
+
+def resume_states(spark: SparkSession, readings: DataFrame, states_root: str) -> DataFrame:
+    """Rolls the models stored by ``model_residual_state`` on through the days that came since."""
+    models = states.as_models(spark.read.parquet(states_root))
+    return states.roll_states(models, series.readings_since(readings, models, from_last_value=True))
 
 
 def roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each Production model advanced through its unseen days, without refitting."""
-    return _advanced(spark, data_dir).drop("forecast_dates", "forecasts")
+    """Each usable Production model advanced through its unseen days, without refitting.
+
+    Models start from their stored state; only those without one replay their history.
+    """
+    return _rolled(spark, data_dir, rebuild=True)
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str, forecasts_root: str | None = None) -> DataFrame:
+    """Three-day forecasts with 95% bounds from stored states, appended to a table of their own."""
+    root = forecasts_root or f"{run_folder(spark, 'forecast-intervals')}/forecasts"
+    shared_dir(spark)
+    rows = states.with_bounds(states.forecast_ahead(_rolled(spark, data_dir, rebuild=False))).checkpoint()
+    rows.write.mode("append").parquet(root)
+    return rows
 
 
 def predict_forecasts(spark: SparkSession, data_dir: str, created_at=None) -> DataFrame:
     """A three-day forecast batch per city from its rolled-forward Production model."""
-    return modelling.forecast_rows(_advanced(spark, data_dir), created_at)
+    return modelling.stamped_forecasts(states.forecast_ahead(roll_forward(spark, data_dir)), created_at)
 
 
 def publish_forecasts(spark: SparkSession, data_dir: str, forecasts_root: str, created_at=None) -> DataFrame:
     """Appends one forecast batch per city to the forecasts table and returns it."""
     shared_dir(spark)
     batch = predict_forecasts(spark, data_dir, created_at).checkpoint()
-    tables.append_forecasts(batch.drop("id"), forecasts_root)
+    tables.append_forecasts(batch, forecasts_root)
     return batch

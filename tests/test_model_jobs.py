@@ -50,7 +50,7 @@ def test_forecasts_follow_the_data_and_are_appended(spark, data_root, tmp_path):
     root = str(tmp_path / "forecasts")
     batch = models.publish_forecasts(spark, data_dir, root, created_at=STAMP)
     dates = serving.forecast_dates(spark, data_dir)
-    ready = models.roll_forward(spark, data_dir).where("status = 'ready'").select("city")
+    ready = models.roll_forward(spark, data_dir).select("city")
     expected = dates.join(ready, "city", "left_semi").select("city", "forecast_date")
     assert sorted(batch.select("city", "forecast_date").collect()) == sorted(expected.collect())
     stored = spark.read.parquet(root)
