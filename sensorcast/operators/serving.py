@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions.parsing import finite
-from ..schemas import DASHBOARD_ROWS, FORECAST_STEPS, KEYS
+from ..schemas import DASHBOARD_ROWS, FORECAST_STEPS, GATE_MAE, KEYS, RECENT_DAYS
 
 
 def recent_readings(readings: DataFrame, n: int = DASHBOARD_ROWS, keys=KEYS) -> DataFrame:
@@ -122,3 +122,22 @@ def forecast_skill(pairs: DataFrame, series_df: DataFrame) -> DataFrame:
         F.avg(F.abs(F.col("persistence") - F.col("actual"))).alias("persistence_mae"))
     skill = F.when(F.col("persistence_mae") > 0, F.lit(1.0) - F.col("mae") / F.col("persistence_mae"))
     return scored.withColumn("skill", skill)
+
+
+def forecast_alerts(daily: DataFrame, forecasts: DataFrame, threshold: float = GATE_MAE, days: int = RECENT_DAYS) -> DataFrame:
+    """Days on which a city's latest ``days`` forecasts missed by more than ``threshold`` on average.
+
+    ``daily`` holds ``(city, day, temperature)``.  A day's forecast is the newest
+    one published before the day began.  Only days with both count, adjacent or not.
+    """
+    before = forecasts.where(F.col("city").isNotNull() & (F.col("created_at") < F.col("forecast_date").cast("timestamp_ntz")))
+    newest = before.groupBy("city", F.col("forecast_date").alias("day")).agg(
+        F.max_by("predicted_temperature", F.struct("created_at", "id")).alias("predicted_temperature"))
+    scored = daily.where(F.col("temperature").isNotNull()).select("city", "day", F.col("temperature").alias("actual")).join(newest, ["city", "day"])
+    latest = Window.partitionBy("city").orderBy("day").rowsBetween(1 - days, 0)
+    miss = F.abs(F.col("predicted_temperature") - F.col("actual"))
+    judged = scored.select("*", F.count("*").over(latest).alias("_n"), F.avg(miss).over(latest).alias("_mae"))
+    # NaN and infinity are greater than any threshold.
+    finite_mae = F.when(~F.isnan("_mae") & (F.col("_mae") < float("inf")), F.col("_mae"))
+    return judged.where((F.col("_n") == days) & (F.col("_mae") > threshold)).select(
+        "city", "day", "predicted_temperature", "actual", finite_mae.alias("recent_mae"))

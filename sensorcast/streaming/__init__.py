@@ -4,13 +4,15 @@ Sources are folders of landed Parquet files read with ``readStream``; file
 progress lives in the query checkpoint.  Sinks use ``foreachBatch`` and
 write each micro-batch into a folder named by its batch id, replacing any
 partial output of an interrupted attempt, so a restart neither loses nor
-repeats rows.  Keyed state (seen observation keys, partial sums) is kept in
-those written tables rather than in memory, which keeps the state on shared
-storage and lets key checks prune by day.
+repeats rows.  Which observations were seen, and which days were opened, is
+kept in Spark's disk-backed state store, so a micro-batch looks up only its own keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +28,24 @@ def file_stream(spark: SparkSession, folder: str, schema, glob: str | None = Non
     return reader.parquet(folder)
 
 
+STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their keyed state on disk instead of in executor memory."""
+    before = spark.conf.get(STORE_SETTING, None)
+    spark.conf.set(STORE_SETTING, DISK_STORE)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STORE_SETTING)
+        else:
+            spark.conf.set(STORE_SETTING, before)
+
+
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Processes everything available now in as many micro-batches as the source
     allows, then stops; the checkpoint makes the next call resume after it.
@@ -44,7 +64,8 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str |
               .trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    with disk_backed_state(stream.sparkSession):
+        query = writer.start()
     query.awaitTermination()
     if query.exception():
         raise query.exception()

@@ -58,8 +58,7 @@ def test_daily_means_stream_counts_replays_once(spark, data_root, tmp_path):
     staged = _landing(spark, tmp_path, "obs", payloads, 3, "landed_at")
     landing = str(tmp_path / "landing")
     _copy_parts(spark, staged, landing, [1, 2, 3])
-    obs_stream.stream_daily_means_to_table(spark, landing, str(tmp_path / "acc"), str(tmp_path / "part"),
-                                           str(tmp_path / "cp"), max_files=1)
+    obs_stream.stream_daily_means_to_table(spark, landing, str(tmp_path / "part"), str(tmp_path / "cp"), max_files=1)
     rows = obs_source.parse_observations(payloads)
     expected = rows.groupBy("city", F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("n_obs"), F.avg("temperature").alias("temperature"), F.avg("humidity").alias("humidity"))
@@ -150,12 +149,59 @@ def test_daily_means_stream_restart_gives_the_same_result(spark, data_root, tmp_
     payloads = read_table(spark, data_dir, "observation_payloads")
     staged = _landing(spark, tmp_path, "obs", payloads, 3, "landed_at")
     landing = str(tmp_path / "landing")
-    acc, part, cp = str(tmp_path / "acc"), str(tmp_path / "part"), str(tmp_path / "cp")
+    part, cp = str(tmp_path / "part"), str(tmp_path / "cp")
     _copy_parts(spark, staged, landing, [1])
-    obs_stream.stream_daily_means_to_table(spark, landing, acc, part, cp, max_files=1)
+    obs_stream.stream_daily_means_to_table(spark, landing, part, cp, max_files=1)
     _copy_parts(spark, staged, landing, [2, 3])
-    obs_stream.stream_daily_means_to_table(spark, landing, acc, part, cp, max_files=1)
+    obs_stream.stream_daily_means_to_table(spark, landing, part, cp, max_files=1)
     rows = obs_source.parse_observations(payloads)
     expected = rows.groupBy("city", F.to_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("n_obs"), F.avg("temperature").alias("temperature"), F.avg("humidity").alias("humidity"))
     assert_same_rows(obs_stream.current_daily_means(spark, part), expected.toPandas())
+
+
+def test_each_new_day_is_served_once_in_any_landing_order(spark, data_root, tmp_path):
+    """One file, files in landing order and files in reverse with a restart serve the same days."""
+    from sensorcast.operators import registry, series, states
+    from sensorcast.streaming import forecasts
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    payloads = read_table(spark, data_dir, "observation_payloads")
+    models = states.usable(registry.production_models(read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "promotions")))
+    history = series.daily_series(read_table(spark, data_dir, "sensor_data")).select("city", "day", "value")
+    staged = _landing(spark, tmp_path, "obs", payloads, 3, "landed_at")
+    served = []
+    for name, order in (("forth", [[1, 2, 3]]), ("back", [[3], [2, 1], []])):
+        landing, work, cp = (str(tmp_path / f"{name}-{part}") for part in ("landing", "work", "cp"))
+        for parts in order:
+            _copy_parts(spark, staged, landing, parts)
+            forecasts.stream_forecasts_to_table(spark, landing, models, history, work, cp, max_files=1)
+        served.append(sorted(forecasts.served_days(spark, work).collect()))
+    assert served[0] == served[1] and len(served[0]) > 5
+    assert {r["n_batches"] for r in served[0]} == {1}
+
+
+def test_alerts_are_withdrawn_when_late_readings_mend_them(spark, tmp_path):
+    import datetime as dt
+    from sensorcast.streaming import alerts
+
+    T, D = dt.datetime, dt.date
+    forecasts = spark.createDataFrame(
+        [(i, D(2024, 3, i), 20.0, T(2024, 3, 1) - dt.timedelta(days=1), "X") for i in range(1, 6)] + [(9, D(2024, 3, 2), 0.0, T(2024, 3, 2), "X")],
+        "id bigint, forecast_date date, predicted_temperature double, created_at timestamp_ntz, city string")
+
+    # Made-up weather payloads.
+    def landed(day, hour, temp):
+        return "X", T(2024, 3, day, hour), T(2024, 3, day, hour), '{"main":{"temp":%s,"humidity":50}}' % temp
+
+    staged, landing = str(tmp_path / "staged"), str(tmp_path / "landing")
+    parts = [[landed(1, 9, 20), landed(2, 9, 22), landed(4, 9, 26)], [landed(4, 21, 18)]]
+    for i, rows in enumerate(parts, start=1):
+        spark.createDataFrame(rows, "city string, received_at timestamp_ntz, landed_at timestamp_ntz, payload string").coalesce(1).write.parquet(f"{staged}/part{i}")
+    work, cp = str(tmp_path / "work"), str(tmp_path / "cp")
+    _copy_parts(spark, staged, landing, [1])
+    alerts.stream_alerts_to_table(spark, landing, forecasts, work, cp)
+    assert [tuple(r) for r in alerts.current_alerts(spark, work).collect()] == [("X", D(2024, 3, 4), 20.0, 26.0, 8 / 3)]
+    _copy_parts(spark, staged, landing, [2])
+    alerts.stream_alerts_to_table(spark, landing, forecasts, work, cp)
+    assert alerts.current_alerts(spark, work).collect() == []
