@@ -12,8 +12,8 @@ from pyspark.sql import Column, functions as F
 # the wall-clock part.
 ISO_LOCAL_DATETIME = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)"
                       r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$")
-# A plain decimal: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_TEXT = r"^([+-]?[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?)$"
+# A plain decimal: optional sign, digits with an optional point among, before or after them, optional exponent.
+DECIMAL_TEXT = r"\A([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
 EXPORT_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 

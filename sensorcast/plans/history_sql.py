@@ -9,7 +9,7 @@ closed forms) so that agreement means something.
 # ISO-8601 local date-time ('T' or space, optional seconds, fraction and offset).
 _ISO = r"([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)(Z|[+-][0-9]{2}(:?[0-9]{2})?)?"
 # Plain decimal text.
-_NUM = r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?"
+_NUM = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 _SELECTED = r"""
 sel AS (

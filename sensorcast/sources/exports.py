@@ -2,33 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions.parsing import strict_date_midnight
 from ..schemas import READINGS_COLUMNS, SOURCE_EXPORT
+from .logs import read_lines
 
 EXPORT_COLUMNS = ["datetime", "temp", "humidity"]
 
 
 def read_daily_csv(spark: SparkSession, path: str, city: str | None = None) -> DataFrame:
-    """Rows of headed comma CSV exports, with their file path and 1-based row number.
+    """Rows of headed comma CSV exports, with their file path and the order of rows in each file.
 
-    Columns other than the three used are ignored; a missing one fails here.
-    All files of one call must have the same header: another column order fails
-    the job instead of swapping columns.
+    Columns go by the header of their own file, so files may order them
+    differently; other columns are ignored.  A file without one of the columns
+    used fails the job.  Quoted fields may hold commas but no line breaks.
+
+    ``row_no`` grows with the line number but has gaps.  Large files are read in
+    several splits, none of which needs to know the others' sizes.
     """
-    raw = spark.read.option("header", "true").option("enforceSchema", "false").csv(path)
-    missing = [c for c in EXPORT_COLUMNS if c not in raw.columns]
-    if missing:
-        raise ValueError(f"daily export lacks required columns: {missing}")
-    from pyspark.sql import Window
-    w = Window.partitionBy("file_path").orderBy("_order")
-    rows = raw.select(*EXPORT_COLUMNS, F.col("_metadata.file_path").alias("file_path"),
-                      F.monotonically_increasing_id().alias("_order"))
-    city_col = F.lit(city) if city is not None else F.col("city") if "city" in raw.columns else F.lit(None)
-    return rows.select("file_path", F.row_number().over(w).cast("bigint").alias("row_no"),
-                       city_col.cast("string").alias("city"), "datetime",
-                       F.col("temp").cast("double").alias("temp"), F.col("humidity").cast("double").alias("humidity"))
+    lines = read_lines(spark, path, extension=".csv")
+    first = lines.where("block_start = 0").groupBy("file_path").agg(F.min_by("line", "read_id").alias("header"), F.min("read_id").alias("header_id"))
+    widest = first.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    names = ", ".join(f"c{i} string" for i in range(widest))
+
+    def fields(line: str) -> Column:
+        parsed = F.from_csv(F.col(line), names, {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"})
+        return F.array(*[parsed[f"c{i}"] for i in range(widest)])
+
+    needed = EXPORT_COLUMNS if city is not None else [*EXPORT_COLUMNS, "city"]
+    headers = first.withColumn("names", fields("header"))
+    for name in needed:
+        lacks = F.concat(F.lit(f"daily export lacks column {name}: "), "file_path")
+        headers = headers.withColumn(f"at_{name}", F.array_position("names", name))
+        headers = headers.withColumn(f"at_{name}", F.when(F.col(f"at_{name}") > 0, F.col(f"at_{name}")).otherwise(F.raise_error(lacks).cast("bigint")))
+    rows = lines.join(headers, "file_path").where((F.col("read_id") != F.col("header_id")) & (F.trim("line") != ""))
+    values = rows.withColumn("values", fields("line"))
+    named = {name: F.get("values", F.col(f"at_{name}").cast("int") - 1) for name in needed}
+    if city is not None:
+        named["city"] = F.lit(city)
+    # Splits of a file are numbered by where they start, lines by their place in the split.
+    order = F.col("block_start") * F.lit(2) + F.col("read_id") % F.lit(1 << 33)
+    return values.select("file_path", order.alias("row_no"), named["city"].alias("city"), named["datetime"].alias("datetime"),
+                         named["temp"].cast("double").alias("temp"), named["humidity"].cast("double").alias("humidity"))
 
 
 def export_readings(rows: DataFrame, keep_origin: bool = False) -> DataFrame:

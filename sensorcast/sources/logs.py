@@ -21,6 +21,22 @@ SCHEME = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 HISTORY_FILE = r"^[^/]+/[^/]+\.csv$"
 
 
+def read_lines(spark: SparkSession, root: str, extension: str = "") -> DataFrame:
+    """Every line of the text files anywhere under ``root``: its ``file_path`` below the root, its split and its place there.
+
+    The lines of one split (``block_start`` is where it begins) have consecutive ``read_id``s.
+    """
+    base = re.sub(SCHEME, "", root).rstrip("/")
+    if not base.startswith("/"):
+        base = os.path.abspath(base)
+    # Spark reports paths as encoded URLs; a plus sign stands for itself there.
+    path = F.regexp_replace(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), SCHEME, "")
+    # The id must be taken right at the scan, before any filter.
+    return (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{extension}").text(root)
+            .select(F.col("value").alias("line"), F.substring(path, len(base) + 2, 1 << 30).alias("file_path"),
+                    F.col("_metadata.file_block_start").alias("block_start"), F.monotonically_increasing_id().alias("read_id")))
+
+
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """Read every text file under ``root/<city folder>/`` as raw lines.
 
@@ -34,18 +50,7 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     it, and a line's number is that offset plus its position in the
     split.  No task ever holds a whole file.
     """
-    base = re.sub(SCHEME, "", root).rstrip("/")
-    if not base.startswith("/"):
-        base = os.path.abspath(base)
-    # Spark reports paths as encoded URLs; a plus sign stands for itself there.
-    path = F.regexp_replace(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), SCHEME, "")
-    # The id must be taken right at the scan, before any filter, so that the
-    # lines of one split carry consecutive ids.
-    raw = (spark.read.option("recursiveFileLookup", "true").text(root)
-           .select(F.col("value").alias("line"),
-                   F.substring(path, len(base) + 2, 1 << 30).alias("file_path"),
-                   F.col("_metadata.file_block_start").alias("block_start"),
-                   F.monotonically_increasing_id().alias("read_id")))
+    raw = read_lines(spark, root)
     splits = (raw.groupBy("file_path", "block_start")
               .agg(F.count(F.lit(1)).alias("n"), F.min("read_id").alias("first_id")))
     before = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
