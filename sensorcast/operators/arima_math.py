@@ -224,6 +224,13 @@ def errors_after(values, errors, new, c: np.ndarray, m: np.ndarray) -> np.ndarra
     return np.array(e[len(e) - len(new):])
 
 
+def latest_state(y, params, order, seasonal_order) -> tuple[list[float], list[float]]:
+    """The latest values and one-step errors, as many as the model looks back."""
+    c, m = polynomials(params, order, seasonal_order)
+    e = residuals(np.asarray(y, dtype=float), c, m)
+    return [float(v) for v in y[len(y) - len(c) + 1:]], [float(v) for v in e[len(y) - len(m) + 1:]]
+
+
 def shock_weights(c: np.ndarray, m: np.ndarray, steps: int) -> list[float]:
     """What one unit of error adds to the same day and to each of the days after it."""
     weights: list[float] = []

@@ -16,22 +16,22 @@ import zipfile
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ..schemas import (FORECAST_LABEL, FORECAST_STEPS, GATE_MAE, RECENT_DAYS, REPLACE_MARGIN, SEASONAL_PERIOD,
-                       WINNER_CURRENT, WINNER_DEFAULT, WINNER_NEW)
+from ..schemas import FORECAST_LABEL, FORECAST_STEPS, RECENT_DAYS, SEASONAL_PERIOD, WINNER_CURRENT
 from ..session import run_folder
 from . import arima_math as am
+from .evaluation import quality_gate, winner
 
 FIT_SCHEMA = ("city string, order array<int>, seasonal_order array<int>, params array<double>, sigma2 double, "
-              "loglik double, aic double, n_obs bigint, last_day date, last_value double, status string")
+              "loglik double, aic double, n_obs bigint, last_day date, last_value double, status string, "
+              "recent_values array<double>, recent_residuals array<double>")
 SEARCH_SCHEMA = ("city string, order array<int>, seasonal_order array<int>, aic double, n_models int, n_train bigint")
 WALK_SCHEMA = ("city string, order array<int>, seasonal_order array<int>, day date, actual double, "
                "predicted double, abs_error double")
-VALIDATION_SCHEMA = ("city string, quality_check string, check_mae double, winner string, best_order array<int>, "
-                     "best_seasonal_order array<int>, val_mae double, current_mae double, new_mae double, "
-                     "new_order array<int>, new_seasonal_order array<int>, n_models int, "
-                     "test_days array<date>, actuals array<double>, predictions array<double>")
+SCORE_SCHEMA = ("city string, current_order array<int>, current_seasonal_order array<int>, new_order array<int>, "
+                "new_seasonal_order array<int>, n_models int, current_mae double, current_check double, new_mae double, new_check double, "
+                "test_days array<date>, actuals array<double>, current_predictions array<double>, new_predictions array<double>")
 MODEL_KEY = ["city", "model_name"]
 NEW_DAY_SCHEMA = ("city string, model_name string, version int, rolled_to date, forecast_dates array<date>, "
                   "forecasts array<double>, status string")
@@ -101,11 +101,14 @@ def _fit_group(series: pd.DataFrame, orders: pd.DataFrame) -> pd.DataFrame:
     s = _sorted_values(series)
     o = orders.iloc[0]
     order, seasonal = _orders(o)
-    f = am.fit(s["value"].to_numpy(float), order, seasonal)
+    values = s["value"].to_numpy(float)
+    f = am.fit(values, order, seasonal)
+    state = am.latest_state(values, f.params, order, seasonal) if f.status == "ready" else (None, None)
     return pd.DataFrame([{
         "city": o["city"], "order": list(order), "seasonal_order": list(seasonal),
         "params": f.params if f.status == "ready" else None, "sigma2": f.sigma2, "loglik": f.loglik, "aic": f.aic,
-        "n_obs": len(s), "last_day": s["day"].iloc[-1], "last_value": float(s["value"].iloc[-1]), "status": f.status}])
+        "n_obs": len(s), "last_day": s["day"].iloc[-1], "last_value": float(s["value"].iloc[-1]), "status": f.status,
+        "recent_values": state[0], "recent_residuals": state[1]}])
 
 
 FIT_SCHEMA_COLUMNS = [c.split()[0] for c in FIT_SCHEMA.split(", ")]
@@ -115,7 +118,8 @@ def fit_models(series: DataFrame, orders: DataFrame) -> DataFrame:
     """Fits each series' given orders on all its days.
 
     ``series`` is ``(city, day, value)``; ``orders`` is ``(city, order,
-    seasonal_order)``.  A fit that fails is a row with status 'failed'.
+    seasonal_order)``.  A fit that fails is a row with status 'failed'.  The
+    latest values and errors are what the model needs to roll on from here.
     """
     spark = series.sparkSession
     ship_package(spark)
@@ -174,39 +178,25 @@ def walk_forward(split: DataFrame, orders: DataFrame) -> DataFrame:
             .applyInPandas(_walk_group, WALK_SCHEMA))
 
 
-def _validate_group(split: pd.DataFrame, incumbent: pd.DataFrame) -> pd.DataFrame:
+def _score_group(split: pd.DataFrame, incumbent: pd.DataFrame) -> pd.DataFrame:
     if split.empty:
-        return pd.DataFrame(columns=[c.split()[0] for c in VALIDATION_SCHEMA.split(", ")])
+        return pd.DataFrame(columns=[c.split()[0] for c in SCORE_SCHEMA.split(", ")])
     s = _sorted_values(split)
     n_train = int((s["segment"] == "train").sum())
     values = s["value"].to_numpy(float)
     actual = values[n_train:]
-    current_mae, current_pred, cur_order = None, None, None
-    if not incumbent.empty and incumbent["order"].iloc[0] is not None:
-        cur_order = _orders(incumbent.iloc[0])
-        f, pred = _walk(values, n_train, *cur_order)
-        current_mae = _mae(actual, pred) if f is not None else None
-        current_pred = pred
     new_order, new_seasonal, _, n_models = am.stepwise_search(values[:n_train], SEASONAL_PERIOD)
-    _, new_pred = _walk(values, n_train, new_order, new_seasonal)
-    new_mae = _mae(actual, new_pred)
-    if current_mae is None:
-        winner, w_order, w_pred, w_mae = WINNER_DEFAULT, (new_order, new_seasonal), new_pred, new_mae
-    elif new_mae is not None and new_mae < current_mae - REPLACE_MARGIN:
-        winner, w_order, w_pred, w_mae = WINNER_NEW, (new_order, new_seasonal), new_pred, new_mae
-    else:
-        winner, w_order, w_pred, w_mae = WINNER_CURRENT, cur_order, current_pred, current_mae
-    check = _mae(actual[-RECENT_DAYS:], w_pred[-RECENT_DAYS:])
-    passed = check is not None and check <= GATE_MAE
-    return pd.DataFrame([{
-        "city": s["city"].iloc[0], "quality_check": "PASSED" if passed else "FAILED", "check_mae": check,
-        "winner": winner if passed else None,
-        "best_order": list(w_order[0]) if passed else None, "best_seasonal_order": list(w_order[1]) if passed else None,
-        "val_mae": w_mae if passed else None, "current_mae": current_mae, "new_mae": new_mae,
-        "new_order": list(new_order), "new_seasonal_order": list(new_seasonal), "n_models": n_models,
-        "test_days": list(s["day"].iloc[n_train:]) if passed else None,
-        "actuals": [float(v) for v in actual] if passed else None,
-        "predictions": [None if not math.isfinite(v) else float(v) for v in w_pred] if passed else None}])
+    candidates = {"new": (new_order, new_seasonal)}
+    if not incumbent.empty and incumbent["order"].iloc[0] is not None:
+        candidates["current"] = _orders(incumbent.iloc[0])
+    row = {"city": s["city"].iloc[0], "n_models": n_models, "test_days": list(s["day"].iloc[n_train:]), "actuals": actual.tolist()}
+    for name in ("current", "new"):
+        orders = candidates.get(name)
+        predicted = _walk(values, n_train, *orders)[1] if orders else np.full(len(actual), np.nan)
+        row |= {f"{name}_order": list(orders[0]) if orders else None, f"{name}_seasonal_order": list(orders[1]) if orders else None,
+                f"{name}_mae": _mae(actual, predicted), f"{name}_check": _mae(actual[-RECENT_DAYS:], predicted[-RECENT_DAYS:]),
+                f"{name}_predictions": [float(v) if math.isfinite(v) else None for v in predicted]}
+    return pd.DataFrame([row])
 
 
 def validate(split: DataFrame, incumbents: DataFrame) -> DataFrame:
@@ -217,9 +207,22 @@ def validate(split: DataFrame, incumbents: DataFrame) -> DataFrame:
     spark = split.sparkSession
     ship_package(spark)
     n = model_partitions(spark)
-    return (_by_series(split.select("city", "day", "value", "segment"), n).groupBy("city")
-            .cogroup(_by_series(incumbents.select("city", "order", "seasonal_order"), n).groupBy("city"))
-            .applyInPandas(_validate_group, VALIDATION_SCHEMA))
+    scores = (_by_series(split.select("city", "day", "value", "segment"), n).groupBy("city")
+              .cogroup(_by_series(incumbents.select("city", "order", "seasonal_order"), n).groupBy("city"))
+              .applyInPandas(_score_group, SCORE_SCHEMA))
+    scores = scores.withColumn("winner", winner(F.col("current_mae"), F.col("new_mae")))
+
+    def of_winner(column: str) -> Column:
+        return F.when(F.col("winner") == WINNER_CURRENT, F.col(f"current_{column}")).otherwise(F.col(f"new_{column}"))
+
+    gated = scores.withColumn("check_mae", of_winner("check")).withColumn("quality_check", quality_gate(F.col("check_mae")))
+    passed = F.col("quality_check") == "PASSED"
+    return gated.select(
+        "city", "quality_check", "check_mae", F.when(passed, F.col("winner")).alias("winner"),
+        F.when(passed, of_winner("order")).alias("best_order"), F.when(passed, of_winner("seasonal_order")).alias("best_seasonal_order"),
+        F.when(passed, of_winner("mae")).alias("val_mae"), "current_mae", "new_mae", "new_order", "new_seasonal_order", "n_models",
+        *[F.when(passed, F.col(c)).alias(c) for c in ("test_days", "actuals")],
+        F.when(passed, of_winner("predictions")).alias("predictions"))
 
 
 def _start_time(start_time):

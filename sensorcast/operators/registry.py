@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ..functions.parsing import order_text, parse_order_text
+from ..functions.parsing import finite, order_text, parse_order_text
 from ..schemas import KEYS, MODEL_NAME
 
 RUN_COLUMNS = ["city", "run_id", "start_time", "quality_check", "check_mae", "winner",
@@ -141,3 +141,19 @@ def order_codec(runs: DataFrame) -> DataFrame:
     ok = (parse_order_text(F.col("order_text")).eqNullSafe(F.col("best_order"))
           & parse_order_text(F.col("seasonal_text")).eqNullSafe(F.col("best_seasonal_order")))
     return r.select("run_id", "order_text", "seasonal_text", ok.alias("round_trip"))
+
+
+def model_status(readings: DataFrame, production: DataFrame) -> DataFrame:
+    """Per city, whether a usable model serves it and how many days of readings that model has not seen.
+
+    Of several Production models the one promoted last counts, then the first by name.
+    """
+    known = F.when(finite(F.col("temperature")).isNotNull(), F.to_date("timestamp"))
+    cities = readings.groupBy("city").agg(F.max(known).alias("latest_day"))
+    newest = production.groupBy("city").agg(F.min_by(
+        F.struct("model_name", "version", "last_day", "status"),
+        F.struct((-F.unix_micros(F.col("promoted_at").cast("timestamp"))).alias("t"), "model_name")).alias("m"))
+    active = F.when(F.col("m.status") == "ready", F.lit("Active")).otherwise(F.lit("Inactive"))
+    return cities.join(newest, "city", "left").select(
+        "city", active.alias("status"), "m.model_name", "m.version", "m.last_day", "latest_day",
+        F.datediff("latest_day", F.col("m.last_day")).alias("days_behind"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import cleaning, quality
+from ..operators import cleaning, quality, sources as compared
 from ..schemas import read_table
 from ..sources import logs
 
@@ -91,3 +91,8 @@ def sensor_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days in which a sensor sent no line, inside its active span."""
     return quality.sensor_outages(logs.parse_fields(logs.loadable_lines(_lines(spark, data_dir))))
+
+
+def sensor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sensor reads from its city's other sensors, per metric."""
+    return compared.sensor_bias(logs.value_lines(_lines(spark, data_dir)))

@@ -184,3 +184,21 @@ nx AS (SELECT *, lead(day) OVER (PARTITION BY city, sensor_id ORDER BY day) AS n
 SELECT city, sensor_id, CAST(day + 1 AS DATE) AS gap_start, CAST(next_day - 1 AS DATE) AS gap_end,
        CAST(next_day - day - 1 AS INTEGER) AS n_days
 FROM nx WHERE next_day - day > 1"""
+
+
+SENSOR_BIAS = "WITH" + _PARSED + """,
+daily AS (
+  SELECT city, CASE value_type WHEN 'P2' THEN 'pm2_5' WHEN 'P1' THEN 'pm10' ELSE value_type END AS metric,
+         f[1] AS sensor_id, CAST(timestamp AS DATE) AS day, avg(value) AS own
+  FROM parsed
+  WHERE timestamp IS NOT NULL AND value IS NOT NULL AND value_type IN ('temperature', 'humidity', 'P2', 'P1')
+  GROUP BY ALL
+),
+compared AS (
+  SELECT a.*, a.own - (SELECT avg(b.own) FROM daily b WHERE b.city = a.city AND b.metric = a.metric AND b.day = a.day
+                       AND b.sensor_id <> a.sensor_id) AS diff
+  FROM daily a
+)
+SELECT city, metric, sensor_id, count(*) AS n_days, count(diff) AS n_compared, avg(diff) AS mean_diff,
+       avg(abs(diff)) AS mean_abs_diff
+FROM compared GROUP BY city, metric, sensor_id"""

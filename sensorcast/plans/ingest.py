@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import quality
+from ..operators import quality, sources as compared
 from ..operators.cleaning import union_all
-from ..plans.history import load_history, rejected_log_files
+from ..plans.history import load_history, mask_out_of_range, rejected_log_files
 from ..schemas import READINGS_COLUMNS, read_table
+from ..session import run_folder
 from ..sources import exports, observations, tables
 
 
@@ -51,6 +52,23 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
                       for f in (load_history, load_daily_export, load_observations)])
 
 
+def _daily_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compared.by_source(mask_out_of_range(spark, data_dir), load_daily_export(spark, data_dir), load_observations(spark, data_dir))
+
+
+def source_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far history, exports and live readings of the same days differ per city."""
+    return compared.source_offsets(_daily_by_source(spark, data_dir))
+
+
+def merged_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """One daily history per city from all three sources, written as a table beside the rejected log files."""
+    root = out_root or run_folder(spark, "merged-history")
+    rejected_log_files(spark, data_dir).write.parquet(f"{root}/rejected")
+    compared.merged_history(_daily_by_source(spark, data_dir)).write.parquet(f"{root}/history")
+    return spark.read.parquet(f"{root}/history")
+
+
 def late_arrivals(spark: SparkSession, data_dir: str, threshold_seconds: int = 3600) -> DataFrame:
     """Per city and day, observations that landed more than an hour after receipt."""
     return quality.late_arrivals(read_table(spark, data_dir, "observation_payloads"), threshold_seconds)

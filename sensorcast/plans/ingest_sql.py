@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the export and observation jobs return, used to check them."""
 
-from .history_sql import HISTORY_READINGS
+from .history_sql import _FILLED, _MASKED, HISTORY_READINGS, MASKED_DAILY_MEANS
 
 _EXPORT = """
 batch AS (
@@ -100,3 +100,48 @@ SELECT city, received_at, count(*) AS n_deliveries, count(DISTINCT payload) = 1
        min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
 FROM observation_payloads WHERE city IS NOT NULL
 GROUP BY city, received_at HAVING count(*) > 1"""
+
+
+_BY_SOURCE = "WITH logged AS (" + MASKED_DAILY_MEANS + """),
+means AS (
+  SELECT 'csv_history' AS source, city, day, temperature, humidity, pm2_5, pm10 FROM logged
+  UNION ALL
+  SELECT source, city, CAST(timestamp AS DATE), avg(temperature) FILTER (NOT isnan(temperature)),
+         avg(humidity) FILTER (NOT isnan(humidity)), NULL, NULL
+  FROM (SELECT * FROM (""" + EXPORT_READINGS + ") UNION ALL SELECT * FROM (" + OBSERVATION_READINGS + """))
+  GROUP BY source, city, CAST(timestamp AS DATE)
+)"""
+
+SOURCE_OFFSETS = _BY_SOURCE + """,
+long AS (
+  SELECT source, city, day, 'temperature' AS metric, temperature AS value FROM means WHERE temperature IS NOT NULL
+  UNION ALL
+  SELECT source, city, day, 'humidity', humidity FROM means WHERE humidity IS NOT NULL
+)
+SELECT a.city, a.metric, a.source AS source_a, b.source AS source_b, count(*) AS n_days,
+       avg(a.value - b.value) AS mean_diff, avg(abs(a.value - b.value)) AS mean_abs_diff
+FROM long a JOIN long b ON a.city = b.city AND a.day = b.day AND a.metric = b.metric AND a.source < b.source
+GROUP BY ALL"""
+
+
+def _first_source(metric: str, value: str) -> str:
+    return f"arg_min({value}, rank) FILTER ({metric} IS NOT NULL)"
+
+
+MERGED_HISTORY = _BY_SOURCE + """,
+ranked AS (
+  SELECT *, CASE source WHEN 'csv_history' THEN 1 WHEN 'visual_crossing' THEN 2 ELSE 3 END AS rank FROM means
+  WHERE coalesce(temperature, humidity, pm2_5, pm10) IS NOT NULL
+),
+measured AS (
+  SELECT city, day, """ + ", ".join(f"{_first_source(m, m)} AS {m}" for m in ("temperature", "humidity", "pm2_5", "pm10")) + """,
+         """ + ", ".join(f"{_first_source(m, 'source')} AS {m}_source" for m in ("temperature", "humidity")) + """
+  FROM ranked GROUP BY city, day
+),
+days AS (SELECT city, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM measured GROUP BY city),
+masked AS (SELECT d.city, d.day, m.temperature, m.humidity, m.pm2_5, m.pm10 FROM days d LEFT JOIN measured m USING (city, day))""" + (
+    _FILLED.removeprefix(_MASKED)) + """
+SELECT f.city, f.day, f.temperature, f.humidity, f.pm2_5, f.pm10,
+       coalesce(m.temperature_source, CASE WHEN f.temperature IS NOT NULL THEN 'filled' END) AS temperature_source,
+       coalesce(m.humidity_source, CASE WHEN f.humidity IS NOT NULL THEN 'filled' END) AS humidity_source
+FROM filled f LEFT JOIN measured m USING (city, day)"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import modelling, registry, series, states
+from ..operators import backtests, modelling, registry, series, states
 from ..schemas import MODEL_NAME, read_table
 from ..session import run_folder, shared_dir
 from ..sources import tables
@@ -51,8 +51,18 @@ def walk_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.walk_forward(_split(spark, data_dir), _approved(spark, data_dir))
 
 
+def horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each Production model's orders backtested one, two and three days ahead."""
+    return backtests.horizon_backtest(_split(spark, data_dir), _production(spark, data_dir))
+
+
+def refit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What fitting anew every 30 days gains each Production model over frozen coefficients."""
+    return backtests.refit_backtest(_split(spark, data_dir), _production(spark, data_dir))
+
+
 def _validation_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    incumbents = _production(spark, data_dir).where((F.col("model_name") == MODEL_NAME) & (F.col("status") == "ready")).select("city", "order", "seasonal_order")
+    incumbents = _production(spark, data_dir).where(F.col("model_name") == MODEL_NAME).select("city", "order", "seasonal_order")
     return modelling.validate(_split(spark, data_dir), incumbents)
 
 
@@ -106,22 +116,22 @@ def _stateful(spark: SparkSession, data_dir: str) -> DataFrame:
     return states.with_stored_state(registry.with_variance(_production(spark, data_dir), versions), _t(spark, data_dir, "model_states"))
 
 
-def _rebuilt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state of usable Production models that have none stored, from the history they were trained on."""
-    versions, readings = _t(spark, data_dir, "model_versions"), _t(spark, data_dir, "sensor_data")
-    stored = _t(spark, data_dir, "model_states").select(*registry.VERSION_KEY)
-    lacking = states.usable(registry.with_variance(_production(spark, data_dir), versions)).join(stored, registry.VERSION_KEY, "left_anti")
+def rolled_models(models: DataFrame, stored: DataFrame, readings: DataFrame) -> DataFrame:
+    """Usable models rolled through the readings they have not seen.
+
+    Those without a stored state get one from the history they were trained on, the only history read.
+    """
+    lacking = states.usable(models).join(stored.select(*registry.VERSION_KEY), registry.VERSION_KEY, "left_anti")
     history = series.daily_series(readings.join(lacking.select("city").distinct(), "city", "left_semi"))
     seen = history.join(lacking.select("city", "model_name", "last_day"), "city").where(F.col("day") < F.col("last_day"))
     made = modelling.advance_models(seen, lacking).select(
         *registry.VERSION_KEY, F.col("state_values").alias("recent_values"), F.col("state_residuals").alias("recent_residuals"))
-    return lacking.join(made, registry.VERSION_KEY)
+    every = states.with_stored_state(models, stored).unionByName(lacking.join(made, registry.VERSION_KEY))
+    return states.roll_states(every, series.readings_since(readings, every))
 
 
-def _rolled(spark: SparkSession, data_dir: str, rebuild: bool) -> DataFrame:
+def _rolled(spark: SparkSession, data_dir: str) -> DataFrame:
     models = _stateful(spark, data_dir)
-    if rebuild:
-        models = models.unionByName(_rebuilt(spark, data_dir))
     return states.roll_states(models, series.readings_since(_t(spark, data_dir, "sensor_data"), models))
 
 
@@ -132,7 +142,7 @@ def model_residual_state(spark: SparkSession, data_dir: str, states_root: str |
     ``resume_states`` continues from it.
     """
     root = states_root or f"{run_folder(spark, 'model-states')}/states"
-    _rolled(spark, data_dir, rebuild=False).write.parquet(root)
+    _rolled(spark, data_dir).write.parquet(root)
     return spark.read.parquet(root).select(*registry.VERSION_KEY, "state_day", "n_new_days", "recent_values", "recent_residuals")
 
 
@@ -147,14 +157,15 @@ def roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Models start from their stored state; only those without one replay their history.
     """
-    return _rolled(spark, data_dir, rebuild=True)
+    models = registry.with_variance(_production(spark, data_dir), _t(spark, data_dir, "model_versions"))
+    return rolled_models(models, _t(spark, data_dir, "model_states"), _t(spark, data_dir, "sensor_data"))
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str, forecasts_root: str | None = None) -> DataFrame:
     """Three-day forecasts with 95% bounds from stored states, appended to a table of their own."""
     root = forecasts_root or f"{run_folder(spark, 'forecast-intervals')}/forecasts"
     shared_dir(spark)
-    rows = states.with_bounds(states.forecast_ahead(_rolled(spark, data_dir, rebuild=False))).checkpoint()
+    rows = states.with_bounds(states.forecast_ahead(_rolled(spark, data_dir))).checkpoint()
     rows.write.mode("append").parquet(root)
     return rows
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import registry
+from ..operators import registry, store_audit
 from ..schemas import read_table
 
 
@@ -56,3 +56,14 @@ def blocked_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city validation history: runs, passes and typical recent error."""
     return registry.run_summary(_t(spark, data_dir, "validation_runs"))
+
+
+def model_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the status of its serving model and how far its training lags behind the readings."""
+    return registry.model_status(_t(spark, data_dir, "sensor_data"), production_models(spark, data_dir))
+
+
+def audit_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken links and unusable entries among stored models, states, promotions and forecasts."""
+    return store_audit.audit_model_store(*[
+        _t(spark, data_dir, t) for t in ("model_versions", "model_states", "promotions", "daily_forecasts")])

@@ -89,3 +89,47 @@ SELECT city, count(*) AS n_runs, count(*) FILTER (WHERE quality_check = 'PASSED'
        count(*) FILTER (WHERE check_mae IS NULL) AS n_null_check, avg(check_mae) AS mean_check_mae,
        min(start_time) AS first_start, max(start_time) AS last_start
 FROM validation_runs GROUP BY city"""
+
+
+MODEL_STATUS = "WITH" + _PICK + """,
+cities AS (
+  SELECT city, max(CAST(timestamp AS DATE)) FILTER (temperature IS NOT NULL AND NOT isnan(temperature)) AS latest_day
+  FROM sensor_data GROUP BY city
+),
+newest AS (SELECT * FROM prod QUALIFY row_number() OVER (PARTITION BY city ORDER BY promoted_at DESC, model_name) = 1)
+SELECT c.city, CASE WHEN n.status = 'ready' THEN 'Active' ELSE 'Inactive' END AS status, n.model_name, n.version, n.last_day,
+       c.latest_day, CAST(c.latest_day - n.last_day AS INTEGER) AS days_behind
+FROM cities c LEFT JOIN newest n ON c.city = n.city"""
+
+STORE_ISSUES = "WITH" + _PICK + """,
+v AS (
+  SELECT *, list_sum(["order"[1], "order"[3], seasonal_order[1], seasonal_order[3]]) AS n_params,
+         "order"[1] + "order"[2] + seasonal_order[4] * (seasonal_order[1] + seasonal_order[2]) AS n_values,
+         "order"[3] + seasonal_order[4] * seasonal_order[3] AS n_errors
+  FROM versions
+),
+states AS (
+  SELECT s.*, v.status IS NOT NULL AND len(recent_values) = n_values AND len(recent_residuals) = n_errors
+         AND len(list_filter(recent_values || recent_residuals, lambda x: x IS NOT NULL AND isfinite(x))) = n_values + n_errors AS fine
+  FROM model_states s LEFT JOIN v USING (city, model_name, version)
+),
+published AS (SELECT * FROM daily_forecasts WHERE city IS NOT NULL AND version IS NOT NULL),
+issues AS (
+  SELECT 'unknown_promotion' AS issue, city, model_name, version FROM promotions p ANTI JOIN v USING (city, model_name, version)
+  UNION ALL
+  SELECT 'failed_promotion', city, model_name, version FROM promotions p JOIN v USING (city, model_name, version) WHERE status <> 'ready'
+  UNION ALL
+  SELECT 'wrong_params', city, model_name, version FROM v
+  WHERE status = 'ready' AND (params IS NULL OR len(params) <> n_params
+                              OR len(list_filter(params, lambda x: x IS NOT NULL AND isfinite(x))) <> n_params)
+  UNION ALL
+  SELECT 'missing_state', city, model_name, version FROM v ANTI JOIN model_states s USING (city, model_name, version) WHERE status = 'ready'
+  UNION ALL
+  SELECT 'wrong_state', city, model_name, version FROM states WHERE fine IS NOT TRUE
+  UNION ALL
+  SELECT 'unknown_forecast', city, NULL, version FROM published p ANTI JOIN v USING (city, version)
+  UNION ALL
+  SELECT 'repeated_forecast', city, NULL, version FROM published
+  QUALIFY count(*) OVER (PARTITION BY city, version, created_at, forecast_date) > 1
+)
+SELECT issue, city, model_name, CAST(version AS BIGINT) AS version, count(*) AS n_rows FROM issues GROUP BY ALL"""

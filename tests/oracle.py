@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["raw_log_lines", "export_rows", "observation_payloads", "sensor_data", "validation_runs",
-          "model_versions", "promotions", "daily_forecasts"]
+          "model_versions", "model_states", "promotions", "daily_forecasts"]
 
 
 def data_root() -> str:
