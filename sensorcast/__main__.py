@@ -10,10 +10,10 @@ import argparse
 import inspect
 import sys
 
-from .plans import history, ingest, models, readings, registry, serving, streams
+from .plans import history, ingest, models, nightly, readings, registry, serving, streams
 from .session import build_session
 
-MODULES = (history, ingest, readings, registry, serving, models, streams)
+MODULES = (history, ingest, readings, registry, serving, models, nightly, streams)
 
 
 def jobs() -> dict:

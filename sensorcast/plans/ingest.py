@@ -26,34 +26,51 @@ def readings_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.key_conflicts(load_daily_export(spark, data_dir), read_table(spark, data_dir, "sensor_data"))
 
 
-def append_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export rows an ignore-mode backfill appends: one per key, only keys not stored."""
-    return tables.new_rows(_export_batch(spark, data_dir), read_table(spark, data_dir, "sensor_data"))
+def append_new_readings(spark: SparkSession, data_dir: str, appended_root: str | None = None) -> DataFrame:
+    """Appends the export rows that an ignore-mode backfill adds: one per key, only keys not stored yet.
 
+    They go to ``appended_root``, by default a folder of this run, which readers
+    take together with the stored table.  Keys already there are left out, so a rerun adds nothing.
+    """
+    root = appended_root or f"{run_folder(spark, 'append-new-readings')}/sensor_data"
+    new = tables.new_rows(_export_batch(spark, data_dir), read_table(spark, data_dir, "sensor_data"))
+    return tables.appended(tables.new_rows(new, tables.read_current(spark, root)), root)
+
+
+def upsert_readings(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """The readings table after an update-mode backfill, written as a new snapshot beside ``table_root``.
 
-def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings table after an update-mode backfill: the batch replaces stored keys."""
-    return tables.upserted(_export_batch(spark, data_dir), read_table(spark, data_dir, "sensor_data"))
+    The batch replaces stored keys; the rows read stay as they are.
+    """
+    root = table_root or f"{run_folder(spark, 'upsert-readings')}/sensor_data"
+    tables.write_snapshot(spark, tables.upserted(_export_batch(spark, data_dir), read_table(spark, data_dir, "sensor_data")), root)
+    return tables.read_current(spark, root)
 
 
-def load_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live readings from landed payloads, one per city and receipt time."""
+def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.parse_observations(read_table(spark, data_dir, "observation_payloads"))
 
 
-def quarantine_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed rows that give no reading, with the reason."""
-    return observations.quarantine(read_table(spark, data_dir, "observation_payloads"))
+def load_observations(spark: SparkSession, data_dir: str, appended_root: str | None = None) -> DataFrame:
+    """Appends the live readings of landed payloads, one per city and receipt time."""
+    root = appended_root or f"{run_folder(spark, 'load-observations')}/sensor_data"
+    return tables.appended(tables.new_rows(_observations(spark, data_dir), tables.read_current(spark, root)), root)
+
+
+def quarantine_payloads(spark: SparkSession, data_dir: str, quarantine_root: str | None = None) -> DataFrame:
+    """Writes the landed rows that give no reading to a table of their own, with the reason."""
+    root = quarantine_root or f"{run_folder(spark, 'quarantine-payloads')}/quarantine"
+    return tables.appended(observations.quarantine(read_table(spark, data_dir, "observation_payloads")), root)
 
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """History, export and live readings in one relation, duplicates kept."""
     return union_all([f(spark, data_dir).select(*READINGS_COLUMNS)
-                      for f in (load_history, load_daily_export, load_observations)])
+                      for f in (load_history, load_daily_export, _observations)])
 
 
 def _daily_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compared.by_source(mask_out_of_range(spark, data_dir), load_daily_export(spark, data_dir), load_observations(spark, data_dir))
+    return compared.by_source(mask_out_of_range(spark, data_dir), load_daily_export(spark, data_dir), _observations(spark, data_dir))
 
 
 def source_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,5 +131,5 @@ def append_observations(spark: SparkSession, data_dir: str, readings_root: str,
     there with their reason, apart from the readings.
     """
     if quarantine_root:
-        quarantine_payloads(spark, data_dir).write.mode("append").parquet(quarantine_root)
-    return tables.append_readings(spark, load_observations(spark, data_dir), readings_root, staging, on_conflict)
+        quarantine_payloads(spark, data_dir, quarantine_root)
+    return tables.append_readings(spark, _observations(spark, data_dir), readings_root, staging, on_conflict)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..operators import registry, store_audit
 from ..schemas import read_table
+from ..session import run_folder
+from ..sources import tables
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,9 +34,15 @@ def model_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.model_stages(_t(spark, data_dir, "model_versions"), _t(spark, data_dir, "promotions"))
 
 
-def register_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next registry version for each city's newly approved orders."""
-    return registry.next_versions(approved_orders(spark, data_dir), _t(spark, data_dir, "model_versions"))
+def register_models(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Appends the next version of each city's newly approved model, and a promotion that makes it Production.
+
+    Both go to tables under ``out_root``, by default a folder of this run.
+    """
+    root = out_root or run_folder(spark, "register-models")
+    new = tables.appended(registry.next_versions(approved_orders(spark, data_dir), _t(spark, data_dir, "model_versions")), f"{root}/model_versions")
+    tables.appended(new.select(*registry.VERSION_KEY, F.localtimestamp().alias("promoted_at")), f"{root}/promotions")
+    return new
 
 
 def order_codec(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..operators import registry, serving
 from ..operators.series import chronological_order, daily_series, readings_since as since_op
 from ..schemas import MODEL_NAME, read_table
+from ..session import run_folder
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,8 +34,8 @@ def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recent history and the latest forecast on one time axis per city."""
-    return serving.history_forecast_timeline(recent_readings(spark, data_dir), latest_forecast_batch(spark, data_dir))
+    """Publishes the dashboard datasets of this run; returns recent history and the latest forecast on one time axis."""
+    return publish_serving_tables(spark, data_dir, run_folder(spark, "serving-tables"))
 
 
 def publish_serving_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -32,10 +32,10 @@ def read_daily_csv(spark: SparkSession, path: str, city: str | None = None) -> D
 
     needed = EXPORT_COLUMNS if city is not None else [*EXPORT_COLUMNS, "city"]
     headers = first.withColumn("names", fields("header"))
-    for name in needed:
-        lacks = F.concat(F.lit(f"daily export lacks column {name}: "), "file_path")
-        headers = headers.withColumn(f"at_{name}", F.array_position("names", name))
-        headers = headers.withColumn(f"at_{name}", F.when(F.col(f"at_{name}") > 0, F.col(f"at_{name}")).otherwise(F.raise_error(lacks).cast("bigint")))
+    headers = headers.withColumns({f"at_{name}": F.array_position("names", name) for name in needed})
+    lacking = headers.where(F.least(*[F.col(f"at_{name}") for name in needed]) == 0).select("file_path").limit(5).collect()
+    if lacking:
+        raise ValueError(f"daily exports need the columns {needed}; files without one: {[r['file_path'] for r in lacking]}")
     rows = lines.join(headers, "file_path").where((F.col("read_id") != F.col("header_id")) & (F.trim("line") != ""))
     values = rows.withColumn("values", fields("line"))
     named = {name: F.get("values", F.col(f"at_{name}").cast("int") - 1) for name in needed}

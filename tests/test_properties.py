@@ -110,3 +110,10 @@ def test_prediction_never_uses_its_own_day(values, t):
     y2[t] += 100.0
     after = arima_math.one_step_predictions(y2, params, order, seasonal)[t]
     assert abs(before - after) < 1e-9
+
+
+def test_numbers_may_begin_or_end_with_a_point(spark):
+    from sensorcast.functions.parsing import lenient_number
+    texts = {".5": 0.5, "-.25": -0.25, "9.": 9.0, " 7.5 ": 7.5, ".": None, "20\r": None, "20\n": None, "1d": None, "12,5": None, "+1e2": 100.0}
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", lenient_number(F.col("t")).alias("n")).collect()
+    assert {r["t"]: r["n"] for r in got} == texts

@@ -109,10 +109,9 @@ def test_landing_paths_keep_folders_named_like_the_root(spark, tmp_path):
     assert got == {(f, f"{f}/one.csv") for f in ("straw", "new york", "a+b")}
 
 
-def test_exports_with_another_column_order_fail_instead_of_swapping(spark, tmp_path):
-    import pytest
+def test_exports_with_another_column_order_are_read_by_their_own_header(spark, tmp_path):
     from sensorcast.sources import exports
     (tmp_path / "a.csv").write_text("datetime,temp,humidity\n2024-01-01,20,50\n")
     (tmp_path / "b.csv").write_text("datetime,humidity,temp\n2024-01-02,60,21\n")
-    with pytest.raises(Exception, match="(?i)header"):
-        exports.read_daily_csv(spark, str(tmp_path), "c").collect()
+    rows = exports.read_daily_csv(spark, str(tmp_path), "c").orderBy("datetime").collect()
+    assert [(r["temp"], r["humidity"]) for r in rows] == [(20.0, 50.0), (21.0, 60.0)]
