@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from sensorcast.llm.common import stored
 from sensorcast.llm.suffixes import suffix_array
+from sensorcast.llm.wordcodes import slices
 from sensorcast.operators.modelling import ship_package
 
 ANCHOR = 50
-CHUNK = 1 << 21
+# Texts are worked on together up to about this many bytes.
+CHUNK = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 PLACE = "doc_id {}, tag long, first long, n long"
 
@@ -160,20 +162,20 @@ def earlier_strings(docs: DataFrame, length: int, anchor_rows: int) -> DataFrame
         hashing = RollingHash()
         for batch in batches:
             texts = [t.encode("utf-8", "surrogatepass") for t in batch["text"]]
-            chunk = np.cumsum([len(t) for t in texts]) // CHUNK
-            found = []
-            for c in np.unique(chunk):
-                at = np.flatnonzero(chunk == c)
-                rows = contexts([texts[i] for i in at], length, hashing)
-                rows["doc"] = at[rows["doc"].to_numpy(np.int64)]
-                found.append(rows)
-            rows = pd.concat(found, ignore_index=True)
-            rows["doc_id"], rows["tag"] = batch["doc_id"].array[rows["doc"]], batch["tag"].to_numpy()[rows["doc"]]
-            # Copies within the batch are settled here, so a frequent text sends few rows on.
-            rows, again = firsts_and_repeats(rows, "context")
-            known = joined_runs(again[["doc_id", "tag", "first", "n"]])
-            yield rows[["doc_id", "tag", "first", "n", "at", "key", "context"]]
-            yield known.assign(at=-1, key=mixed(known["first"].to_numpy(np.uint64)).view(np.int64), context=0)
+            # A long text is cut into pieces that share all but one byte of a string, so each string lies in one piece.
+            pieces = [(i, at) for i, t in enumerate(texts) for at in range(0, max(1, len(t) - length + 1), CHUNK)]
+            owner, offset = np.array(pieces, np.int64).reshape(-1, 2).T
+            for begin, part in slices([texts[i][at:at + CHUNK + length - 1] for i, at in pieces], CHUNK):
+                rows = contexts(part, length, hashing)
+                piece = rows.pop("doc").to_numpy(np.int64) + begin
+                rows["first"] += offset[piece]
+                at = owner[piece]
+                rows["doc_id"], rows["tag"] = batch["doc_id"].array[at], batch["tag"].to_numpy()[at]
+                # Copies within the slice are settled here, so a frequent text sends few rows on.
+                rows, again = firsts_and_repeats(rows, "context")
+                known = joined_runs(again[["doc_id", "tag", "first", "n"]])
+                yield rows[["doc_id", "tag", "first", "n", "at", "key", "context"]]
+                yield known.assign(at=-1, key=mixed(known["first"].to_numpy(np.uint64)).view(np.int64), context=0)
 
     def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashing = RollingHash()

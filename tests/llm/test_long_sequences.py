@@ -132,3 +132,12 @@ def test_no_conversations_give_no_trie(spark):
 def test_empty_tables_stay_empty(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_periodic_runs(docs).collect() == [] and remove_earlier_passages(docs).collect() == []
+
+
+def test_strings_are_found_across_the_pieces_of_a_long_text(spark):
+    from sensorcast.llm.substrings import remove_repeats
+    rng = random.Random(6)
+    long = "".join(rng.choices("abcdefgh ", k=1_200_000))
+    docs = spark.createDataFrame([(1, long), (2, long[524_000:525_000]), (3, "x" + long[1_048_500:1_048_650] + "y"), (4, long[:99])], "doc_id long, text string")
+    kept = {r.doc_id: r.kept_text for r in remove_repeats(docs).collect()}
+    assert kept[1] == long and (kept[2], kept[3], kept[4]) == ("", "xy", long[:99])
