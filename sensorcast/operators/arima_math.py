@@ -23,6 +23,8 @@ from dataclasses import dataclass
 import numpy as np
 
 MAX_ITER = 50
+# Relative change of the squared error at which a candidate's fit is good enough to compare.
+SEARCH_TOLERANCE = 1e-6
 
 
 def _poly_mul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -66,6 +68,12 @@ def residuals(y: np.ndarray, c: np.ndarray, m: np.ndarray, start: int | None = N
     t0 = len(c) - 1 if start is None else start
     u = np.convolve(y, c)[:n] - constant
     u[:t0] = 0.0
+    return _solved(u, m, t0)
+
+
+def _solved(u: np.ndarray, m: np.ndarray, t0: int) -> np.ndarray:
+    """The ``e`` with ``m(B) e = u`` that is zero before ``t0``; all infinite if it explodes."""
+    n = len(u)
     if len(m) == 1 or not np.any(m[1:]):
         return u
     taps = [(k, float(m[k])) for k in range(1, len(m)) if m[k] != 0.0]
@@ -111,12 +119,48 @@ def _sse(y, x, order, seasonal_order, start, constant: bool = False):
     return e, float(e @ e) if np.all(np.isfinite(e)) else math.inf
 
 
+def _later(v: np.ndarray, steps: int) -> np.ndarray:
+    """``v`` moved ``steps`` days later, with zeros before it."""
+    return np.concatenate([np.zeros(min(steps, len(v))), v[:max(0, len(v) - steps)]])
+
+
+def _slopes(y, x, order, seasonal_order, start: int, constant: bool) -> np.ndarray:
+    """How each error from ``start`` on changes with each coefficient, one column for each.
+
+    Moving-average columns are one solved series at different lags.
+    """
+    (p, d, q), (P, D, Q, s) = order, seasonal_order
+    coefs, const = (x[:-1], x[-1]) if constant else (x, 0.0)
+    ar, ma, sar, sma = split_params(coefs, order, seasonal_order)
+    c, m = polynomials(coefs, order, seasonal_order)
+    e = residuals(y, c, m, start, const)
+
+    def lagged(others: np.ndarray, steps: int) -> np.ndarray:
+        u = -_later(np.convolve(y, others)[:len(y)], steps)
+        u[:start] = 0.0
+        return _solved(u, m, start)
+
+    plain = polynomials([], (0, d, 0), (0, D, 0, s))[0]
+    columns = [lagged(np.convolve(plain, _lag_poly(sar, s, -1.0)), i) for i in range(1, p + 1)]
+    if q:
+        solved = _solved(-np.convolve(e, _lag_poly(sma, s, 1.0))[:len(y)], m, start)
+        columns += [_later(solved, j) for j in range(1, q + 1)]
+    columns += [lagged(np.convolve(plain, _lag_poly(ar, 1, -1.0)), s * i) for i in range(1, P + 1)]
+    if Q:
+        solved = _solved(-np.convolve(e, _lag_poly(ma, 1, 1.0))[:len(y)], m, start)
+        columns += [_later(solved, s * j) for j in range(1, Q + 1)]
+    if constant:
+        columns.append(_solved(np.where(np.arange(len(y)) < start, 0.0, -1.0), m, start))
+    return np.column_stack(columns)[start:]
+
+
 def fit(y, order, seasonal_order, start: int | None = None, max_iter: int = MAX_ITER,
-        constant: bool = False) -> Fit:
+        constant: bool = False, tolerance: float = 1e-10) -> Fit:
     """Conditional least squares fit; ``start`` fixes the first scored day (for comparable AICs).
 
     With ``constant`` a free intercept of the differenced series is fitted
-    too (it counts in the AIC); ``params`` never includes it.
+    too (it counts in the AIC); ``params`` never includes it.  Coefficients
+    settle once a step lowers the squared error by less than ``tolerance`` of it.
     """
     y = np.asarray(y, dtype=float)
     p, d, q = order
@@ -133,13 +177,7 @@ def fit(y, order, seasonal_order, start: int | None = None, max_iter: int = MAX_
     e, sse = _sse(y, x, order, seasonal_order, t0, constant)
     lam = 1e-3
     for _ in range(max_iter if k else 0):
-        jac = np.empty((len(e), k))
-        for j in range(k):
-            h = 1e-6 * max(1.0, abs(x[j]))
-            xj = x.copy()
-            xj[j] += h
-            ej, _ = _sse(y, xj, order, seasonal_order, t0, constant)
-            jac[:, j] = (ej - e) / h
+        jac = _slopes(y, x, order, seasonal_order, t0, constant)
         if not np.all(np.isfinite(jac)):
             break
         g = jac.T @ e
@@ -158,7 +196,7 @@ def fit(y, order, seasonal_order, start: int | None = None, max_iter: int = MAX_
                 improved = True
                 break
             lam *= 10
-        if not improved or improvement <= 1e-10 * max(sse, 1e-12):
+        if not improved or improvement <= tolerance * max(sse, 1e-12):
             break
     if not math.isfinite(sse) or n_used <= 0:
         return Fit(list(x[:-1] if constant else x), math.nan, math.nan, math.nan, n_used, "failed")
@@ -307,7 +345,7 @@ def stepwise_search(y, s: int = 7, max_p: int = 3, max_q: int = 3, max_P: int =
             return seen[key]
         if not (0 <= p <= max_p and 0 <= q <= max_q and 0 <= P <= max_P and 0 <= Q <= max_Q):
             return math.inf
-        f = fit(y, (p, d, q), (P, D, Q, s), start=start, constant=with_constant)
+        f = fit(y, (p, d, q), (P, D, Q, s), start=start, constant=with_constant, tolerance=SEARCH_TOLERANCE)
         seen[key] = f.aic if f.status == "ready" and math.isfinite(f.aic) else math.inf
         return seen[key]
 
