@@ -22,7 +22,7 @@ def jobs() -> dict:
     for module in MODULES:
         for name in dir(module):
             fn = getattr(module, name)
-            if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
+            if (inspect.isfunction(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
                     and _takes_spark_and_folder(fn)):
                 found[name] = fn
     return found
