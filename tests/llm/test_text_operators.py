@@ -233,7 +233,7 @@ def test_neighbours_reach_recall_and_leave_out_bad_vectors(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     bad = [(2000, None), (2001, []), (2002, [0.0] * 16), (2003, [float("nan")] * 16), (2004, [None] + [1.0] * 15)]
     got = neighbours.nearest_neighbours(spark.createDataFrame(rows + bad, "vec_id long, embedding array<double>"),
-                                        F.col("vec_id") % 20 == 0, k=10, shard_rows=300, query_rows=20).collect()
+                                        F.col("vec_id") % 20 == 0, k=10, bucket_rows=60).collect()
     found = {}
     for r in got:
         found.setdefault(r.query_id, set()).add(r.vec_id)
@@ -245,6 +245,17 @@ def test_neighbours_reach_recall_and_leave_out_bad_vectors(spark):
     assert len(found) == 45
 
 
+def test_equal_vectors_answer_by_smallest_id(spark):
+    rng = np.random.default_rng(12)
+    hot = rng.standard_normal(8) * 9
+    vectors = [hot if i % 3 == 0 else rng.standard_normal(8) for i in range(600)]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows + rows[:50], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, F.col("vec_id").isin(0, 3, 300), k=5, bucket_rows=50).collect()
+    answers = {q: [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] for q in (0, 3, 300)}
+    assert answers == {0: [3, 6, 9, 12, 15], 3: [0, 6, 9, 12, 15], 300: [0, 3, 6, 9, 12]}
+
+
 def test_few_vectors_all_answer(spark):
     vectors = np.random.default_rng(10).standard_normal((15, 16))
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
