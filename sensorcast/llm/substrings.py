@@ -23,7 +23,7 @@ from sensorcast.llm.suffixes import suffix_array
 from sensorcast.llm.wordcodes import slices
 from sensorcast.operators.modelling import ship_package
 
-ANCHOR = 50
+ANCHOR = 32
 # Texts are worked on together up to about this many bytes.
 CHUNK = 1 << 19
 BASE = 0x9E3779B97F4A7C15
@@ -115,6 +115,20 @@ def firsts_and_repeats(rows: pd.DataFrame, by: str) -> tuple[pd.DataFrame, pd.Da
     return pd.concat([rows[~shared], among[~again]]), among[again]
 
 
+def with_mates(rows: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Contexts that may share a string with another one.
+
+    A string reaches at least half of what it holds beside the anchor to one
+    side of it, so its contexts agree on that side.
+    """
+    half = (length - ANCHOR + 1) // 2
+    left = pd.Series([d[a - half:a + ANCHOR] if a >= half else None for d, a in zip(rows["data"], rows["at"])], index=rows.index)
+    right = pd.Series([d[a:a + ANCHOR + half] if len(d) >= a + ANCHOR + half else None for d, a in zip(rows["data"], rows["at"])],
+                      index=rows.index)
+    shared = (left.notna() & left.duplicated(keep=False)) | (right.notna() & right.duplicated(keep=False))
+    return rows[shared]
+
+
 def repeated_strings(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     """Runs of strings that occur in an earlier context, found in one suffix array of all contexts.
 
@@ -219,7 +233,9 @@ def earlier_strings(docs: DataFrame, length: int, anchor_rows: int) -> DataFrame
         received = [*batches]
         if received:
             rows = pd.concat(received, ignore_index=True).drop_duplicates(["doc_id", "tag", "first"])
-            rows = rows.sort_values("key", ignore_index=True)
+            rows = with_mates(rows, length).sort_values("key", ignore_index=True)
+            if rows.empty:
+                return
             # Whole keys together, some thousand contexts in each suffix array.
             last = rows["key"].ne(rows["key"].shift(-1)).to_numpy()
             part = np.concatenate([[0], (np.arange(1, len(rows) + 1) // 5000)[:-1]])
@@ -272,7 +288,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     ship_package(docs.sparkSession)
     text: Column = F.coalesce(F.col(text_col), F.lit(""))
-    own = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("tag"), text.alias("text"))
+    # Only where different texts share an id does a row's tag have to tell them apart.
+    tag = F.xxhash64(text)
+    mixed_ids = stored(docs.groupBy(F.col(id_col).alias("id")).agg(F.min(tag).alias("low"), F.max(tag).alias("high")).where(
+        "low <> high").select("id"), "mixed-ids").alias("m")
+    rows = docs.alias("d").join(mixed_ids.withColumn("__mixed", F.lit(True)), F.col(f"d.{id_col}").eqNullSafe(F.col("m.id")), "left").select(
+        "d.*", F.when(F.col("__mixed"), F.xxhash64(F.coalesce(F.col(f"d.{text_col}"), F.lit("")))).otherwise(0).alias("__tag"))
+    own = rows.select(F.col(id_col).alias("doc_id"), F.col("__tag").alias("tag"), text.alias("text"))
     runs = earlier_strings(own.where(F.octet_length("text") >= length), length, anchor_rows).groupBy("doc_id", "tag").agg(
         F.collect_list(F.struct("first", "n")).alias("runs")).alias("r")
 
@@ -290,8 +312,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                         "".join(p.decode("utf-8", "ignore") for p in parts)))
         return pd.DataFrame(out, columns=["spans", "kept", "kept_text"])
 
-    rows = docs.withColumn("__tag", F.xxhash64(text)).alias("d")
-    found = rows.join(runs, F.col(f"d.{id_col}").eqNullSafe(F.col("r.doc_id")) & (F.col("d.__tag") == F.col("r.tag")), "left")
+    found = rows.alias("d").join(runs, F.col(f"d.{id_col}").eqNullSafe(F.col("r.doc_id")) & (F.col("d.__tag") == F.col("r.tag")), "left")
     # Only texts with repeats travel to Python.
     touched = F.col("r.runs").isNotNull()
     result = found.select(*[F.col(f"d.{c}") for c in docs.columns], removal(
