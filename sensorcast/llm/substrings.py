@@ -115,18 +115,32 @@ def firsts_and_repeats(rows: pd.DataFrame, by: str) -> tuple[pd.DataFrame, pd.Da
     return pd.concat([rows[~shared], among[~again]]), among[again]
 
 
-def with_mates(rows: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Contexts that may share a string with another one.
+def trimmed_to_mates(rows: pd.DataFrame, length: int, step: int = 10) -> pd.DataFrame:
+    """Contexts without the strings that no other context can hold.
 
-    A string reaches at least half of what it holds beside the anchor to one
-    side of it, so its contexts agree on that side.
+    A repeated string agrees with another context on both sides of the anchor.
+    How far each side agrees with any other is found to within ``step`` bytes;
+    strings that reach further are cut off, and contexts left without one go.
     """
-    half = (length - ANCHOR + 1) // 2
-    left = pd.Series([d[a - half:a + ANCHOR] if a >= half else None for d, a in zip(rows["data"], rows["at"])], index=rows.index)
-    right = pd.Series([d[a:a + ANCHOR + half] if len(d) >= a + ANCHOR + half else None for d, a in zip(rows["data"], rows["at"])],
-                      index=rows.index)
-    shared = (left.notna() & left.duplicated(keep=False)) | (right.notna() & right.duplicated(keep=False))
-    return rows[shared]
+    data, at = rows["data"].to_numpy(), rows["at"].to_numpy(np.int64)
+    most = length - ANCHOR
+
+    def reach(side) -> np.ndarray:
+        far = np.full(len(data), min(step - 1, most))
+        open_rows = np.arange(len(data))
+        for extent in range(step, most + 1, step):
+            parts = pd.Series([side(data[i], at[i], extent) for i in open_rows], dtype=object)
+            open_rows = open_rows[(parts.notna() & parts.duplicated(keep=False)).to_numpy(bool)]
+            far[open_rows] = min(extent + step - 1, most)
+        return far
+
+    left = reach(lambda d, a, extent: d[a - extent:a + ANCHOR] if a >= extent else None)
+    right = reach(lambda d, a, extent: d[a:a + ANCHOR + extent] if len(d) >= a + ANCHOR + extent else None)
+    begin = np.maximum(0, at - left)
+    end = np.minimum(at + ANCHOR + right, [len(d) for d in data])
+    rows = rows.assign(first=rows["first"] + begin, at=at - begin, n=end - begin - length + 1,
+                       data=pd.Series([d[b:e] for d, b, e in zip(data, begin, end)], index=rows.index, dtype=object))
+    return rows[rows["n"] > 0]
 
 
 def repeated_strings(rows: pd.DataFrame, length: int) -> pd.DataFrame:
@@ -233,7 +247,7 @@ def earlier_strings(docs: DataFrame, length: int, anchor_rows: int) -> DataFrame
         received = [*batches]
         if received:
             rows = pd.concat(received, ignore_index=True).drop_duplicates(["doc_id", "tag", "first"])
-            rows = with_mates(rows, length).sort_values("key", ignore_index=True)
+            rows = trimmed_to_mates(rows, length).sort_values("key", ignore_index=True)
             if rows.empty:
                 return
             # Whole keys together, some thousand contexts in each suffix array.
