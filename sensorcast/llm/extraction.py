@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from zlib import crc32
 
@@ -34,6 +35,11 @@ SKIPPED_NAMES = set("ad ads advert advertisement advertising banner breadcrumb b
                     "contentinfo cookie cookies consent disqus footer menu modal nav navbar navigation newsletter notice "
                     "popup promo related replies responses share sharing sidebar social sponsor sponsored subscribe toolbar "
                     "widget".split())
+# Words that may stand beside those in a compound name such as "site-footer".
+PLACE_NAMES = set("area bar block bottom box container content inner item items left links list main outer page panel post primary "
+                  "reader right secondary section site slot text top unit user wrap wrapper".split())
+# What holds the article is never hidden by its names.
+NEVER_HIDDEN = {"html", "body", "main", "article"}
 # An element that starts one of these ends an open one of the second kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -43,6 +49,13 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|"
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+@lru_cache(100_000)
+def names_hide(names: str) -> bool:
+    """Whether a whole name says that an element is no part of the article; "share-price" and "no-sidebar" do not."""
+    parts = [set(re.split("[-_]+", name.strip("-_"))) for name in names.split()]
+    return any(p & SKIPPED_NAMES and p <= SKIPPED_NAMES | PLACE_NAMES for p in parts)
+
+
 class Node:
     """An element: its tag, the names it carries, and its texts and elements in order."""
     __slots__ = ("tag", "names", "items", "hidden")
@@ -50,7 +63,7 @@ class Node:
     def __init__(self, tag: str, attributes: str = ""):
         self.tag, self.items = tag, []
         self.names = " ".join(next(filter(None, m), "") for m in NAMED.findall(attributes)).lower() if "=" in attributes else ""
-        self.hidden = tag in SKIPPED or bool(self.names and SKIPPED_NAMES.intersection(re.split(r"[^a-z]+", self.names)))
+        self.hidden = tag in SKIPPED or tag not in NEVER_HIDDEN and names_hide(self.names)
 
 
 def parse(html: str) -> Node:

@@ -227,6 +227,12 @@ def test_page_text_without_its_surroundings(spark):
     assert (got[20], got[21], got[22]) == ("", "", "just words")
 
 
+def test_only_whole_names_hide_elements():
+    page = ('<body class="single no-sidebar"><div class="site-footer">Foot</div><article class="post comments-open"><p>One</p>'
+            '<section class="share-price">Two</section><div class="cookie-banner">Cookies</div><div id="comments">Reply</div></article></body>')
+    assert extraction.main_text(page, [], []) == "One\nTwo"
+
+
 def test_neighbours_reach_recall_and_leave_out_bad_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((900, 16)) * rng.uniform(0.5, 2, (900, 1))
