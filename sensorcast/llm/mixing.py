@@ -30,7 +30,8 @@ def source_targets(sizes: DataFrame, weight: str, max_repeats: int = 3) -> DataF
     # Sources reach their limits in the order of limit per weight.
     order = Window.orderBy(limit / F.col("weight"), "place")
     upto = order.rowsBetween(Window.unboundedPreceding, -1)
-    after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # A running sum from the other end, since a frame that ends at the last row is summed anew for each row.
+    after = Window.orderBy((limit / F.col("weight")).desc(), F.desc("place")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.partitionBy()
     level = weighed.withColumn("limit", limit).withColumn(
         "level", (F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(upto), F.lit(0.0)))
