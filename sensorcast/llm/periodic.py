@@ -62,7 +62,7 @@ def transform(x: np.ndarray) -> np.ndarray:
         a, b = pairs[:, 0], pairs[:, 1]
         x = np.empty_like(pairs)
         x[:, 0] = folded(a + b)
-        x[:, 1] = reduced((a + np.uint64(PRIME) - b) * roots(2 * half, False))
+        x[:, 1] = reduced(folded(a + np.uint64(PRIME) - b) * roots(2 * half, False))
         half //= 2
     return x.reshape(size, columns)
 

@@ -9,7 +9,7 @@ import pytest
 from sensorcast.llm.automata import SuffixAutomaton
 from sensorcast.llm.conversation_trie import conversation_trie
 from sensorcast.llm.passages import remove_earlier_passages
-from sensorcast.llm.periodic import find_periodic_runs, inverse_transform, transform
+from sensorcast.llm.periodic import find_periodic_runs, inverse_transform, runs_of_texts, transform
 
 
 def runs_by_definition(words):
@@ -50,6 +50,16 @@ def test_periodic_runs_match_their_definition(spark):
         assert row.collapsed_text == " ".join(w for i, w in enumerate(words) if i not in gone)
 
 
+def test_long_periods_among_many_different_words_are_found():
+    rng = random.Random(3)
+    texts = []
+    for period in (37, 105, 130, 200, 240):
+        words = [f"w{rng.randrange(5000)}" for _ in range(1000)]
+        texts.append([w if i < 30 else words[30 + (i - 30) % period] for i, w in enumerate(words)])
+    found = runs_of_texts([" ".join(words).encode() for words in texts])
+    assert [[tuple(r) for r in runs] for runs in found] == [runs_by_definition(words) for words in texts]
+
+
 def test_automaton_knows_exactly_the_sequences_it_was_given():
     rng = random.Random(2)
     for _ in range(200):
