@@ -91,3 +91,19 @@ def test_search_stays_inside_its_bounds(spark):
     P, Dd, Q, s = r["seasonal_order"]
     assert 0 <= p <= 3 and 0 <= q <= 3 and 0 <= P <= 2 and 0 <= Q <= 2 and s == 7
     assert r["n_models"] >= 1
+
+
+def test_errors_solved_in_blocks_follow_their_recurrence():
+    rng = np.random.default_rng(4)
+    for order, seasonal, n, start in (((0, 0, 1), (0, 0, 0, 7), 300, 5), ((0, 0, 3), (0, 0, 2, 7), 700, 20),
+                                      ((0, 0, 2), (0, 0, 1, 90), 400, 0), ((0, 0, 1), (0, 0, 2, 7), 9, 2)):
+        params = rng.uniform(-0.3, 0.3, order[2] + seasonal[2])
+        _, m = arima_math.polynomials(params, order, seasonal)
+        u = rng.normal(size=(3, n))
+        u[:, :start] = 0.0
+        expected = np.zeros_like(u)
+        for t in range(start, n):
+            expected[:, t] = u[:, t] - sum(m[k] * expected[:, t - k] for k in range(1, min(t, len(m) - 1) + 1))
+        assert np.allclose(arima_math._solved(u, m, start), expected, rtol=1e-9, atol=1e-9)
+    exploding = arima_math._solved(np.array([np.ones(200), np.zeros(200)]), np.array([1.0, -2.0]), 0)
+    assert np.all(np.isinf(exploding[0])) and not exploding[1].any()
