@@ -107,3 +107,17 @@ def test_errors_solved_in_blocks_follow_their_recurrence():
         assert np.allclose(arima_math._solved(u, m, start), expected, rtol=1e-9, atol=1e-9)
     exploding = arima_math._solved(np.array([np.ones(200), np.zeros(200)]), np.array([1.0, -2.0]), 0)
     assert np.all(np.isinf(exploding[0])) and not exploding[1].any()
+
+
+def test_models_fitted_side_by_side_equal_those_fitted_alone():
+    rng = np.random.default_rng(5)
+    kinds = [((1, 0, 1), (0, 0, 1, 7)), ((3, 1, 0), (1, 0, 0, 7)), ((0, 1, 0), (0, 0, 0, 7)), ((4, 0, 1), (0, 1, 1, 7)), ((2, 0, 2), (0, 0, 0, 0))]
+    problems = [arima_math.Problem(20 + np.cumsum(rng.normal(size=n)) * 0.3, *kinds[i % 5]) for i, n in enumerate([60, 400, 9, 150, 90] * 16)]
+    problems.append(arima_math.Problem([1.0, np.nan] * 40, (1, 0, 0), (0, 0, 0, 7)))
+    together = arima_math.fit_all(problems)
+    assert together[-1].status == "failed" and {f.status for f in together[:-1]} == {"ready"}
+    for problem, found in zip(problems[:10], together):
+        alone = arima_math.fit(problem.y, problem.order, problem.seasonal_order)
+        assert found.params == pytest.approx(alone.params, abs=1e-5) and found.aic == pytest.approx(alone.aic)
+        e = arima_math.residuals(problem.y, *arima_math.polynomials(found.params, problem.order, problem.seasonal_order))
+        assert found.sigma2 == pytest.approx(e @ e / found.n_used)
