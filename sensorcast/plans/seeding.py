@@ -20,7 +20,7 @@ def seed_readings(spark: SparkSession, logs_root: str, exports_root: str, folder
     without a needed column stops the job before anything of the exports is written.
     """
     known = folders.select(F.col("folder").alias("city"), F.col("city").alias("named")).distinct()
-    lines = logs.read_landing_folder(spark, logs_root).join(F.broadcast(known), "city", "left").select(
+    lines = logs.read_unnumbered(spark, logs_root).join(F.broadcast(known), "city", "left").select(
         F.coalesce("named", "city").alias("city"), "file_path", "line_no", "line")
     logs.rejected_files(lines).write.mode("append").parquet(f"{out_root}/rejected")
     readings = f"{out_root}/readings"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..functions.parsing import strict_date_midnight
 from ..schemas import READINGS_COLUMNS, SOURCE_EXPORT
-from .logs import read_lines
+from .logs import place_in_file, read_lines
 
 EXPORT_COLUMNS = ["datetime", "temp", "humidity"]
 
@@ -41,9 +41,7 @@ def read_daily_csv(spark: SparkSession, path: str, city: str | None = None) -> D
     named = {name: F.get("values", F.col(f"at_{name}").cast("int") - 1) for name in needed}
     if city is not None:
         named["city"] = F.lit(city)
-    # Splits of a file are numbered by where they start, lines by their place in the split.
-    order = F.col("block_start") * F.lit(2) + F.col("read_id") % F.lit(1 << 33)
-    return values.select("file_path", order.alias("row_no"), named["city"].alias("city"), named["datetime"].alias("datetime"),
+    return values.select("file_path", place_in_file().alias("row_no"), named["city"].alias("city"), named["datetime"].alias("datetime"),
                          named["temp"].cast("double").alias("temp"), named["humidity"].cast("double").alias("humidity"))
 
 

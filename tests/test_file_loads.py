@@ -5,7 +5,7 @@ import os
 import pytest
 
 from sensorcast.plans.seeding import seed_readings
-from sensorcast.sources import exports
+from sensorcast.sources import exports, logs
 
 
 def _write(root, files):
@@ -45,3 +45,15 @@ def test_logs_load_first_and_exports_fill_the_days_they_lack(spark, tmp_path):
     assert got == [("Tomé", 1, 50.0, "csv_history"), ("Tomé", 2, 30.0, "csv_history"), ("Tomé", 3, 3.0, "visual_crossing"),
                    ("Tomé", 4, 4.0, "visual_crossing"), ("logs", 1, 21.0, "csv_history")]
     assert [r["file_path"] for r in spark.read.parquet(str(tmp_path / "out" / "rejected")).collect()] == ["logs/bad.csv"]
+
+
+def test_seeding_reads_log_files_without_counting_their_lines(spark, tmp_path, monkeypatch):
+    _write(tmp_path / "logs", {"X/a.csv": _log("2024-01-01", 20) + _log("2024-01-02", 21)})
+    _write(tmp_path / "exports", {"1.csv": "datetime,temp,humidity,city\n2024-01-03,2,50,X\n"})
+    lines = logs.read_unnumbered(spark, str(tmp_path / "logs"))
+    assert [r["line"] for r in lines.orderBy("line_no").collect()] == [_log("2024-01-01", 20).strip(), _log("2024-01-02", 21).strip()]
+    # Numbering lines takes one more pass over every file.
+    monkeypatch.setattr(logs, "read_landing_folder", None)
+    folders = spark.createDataFrame([], "folder string, city string")
+    table = seed_readings(spark, str(tmp_path / "logs"), str(tmp_path / "exports"), folders, str(tmp_path / "out"))
+    assert sorted((r["timestamp"].day, r["temperature"]) for r in table.collect()) == [(1, 20.0), (2, 21.0), (3, 2.0)]
