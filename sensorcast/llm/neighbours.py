@@ -27,6 +27,9 @@ from sensorcast.operators.modelling import ship_package
 
 # Cell borders of a projection, in widths; the outer cells are open.
 CELLS = 4
+# How many times the wanted neighbours the buckets visited for a query return at first, all together.
+SHARES = 2
+FOUND = "query_id long, vec_id long, score double, more boolean, bucket int, part int"
 
 
 @dataclass(frozen=True)
@@ -99,8 +102,11 @@ def on_sphere(vectors: np.ndarray, longest: float) -> np.ndarray:
 
 
 def search_bucket(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-                  k: int) -> pd.DataFrame:
-    """The best ``k`` vectors of one bucket for each query: ``query_id, vec_id, score``.
+                  k: int, wanted: np.ndarray, floors: np.ndarray) -> pd.DataFrame:
+    """The best vectors of one bucket for each query: ``query_id, vec_id, score, more``.
+
+    A query gets as many as ``wanted`` says, ``k`` at most, and none that scores
+    below its floor.  ``more`` marks the last one if the bucket has others.
 
     One matrix product ranks all; whatever may be among the best despite its
     rounding is scored again, row by row, so that equal vectors get equal scores.
@@ -114,14 +120,17 @@ def search_bucket(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
         rough = block @ vectors.T
         rough[query_ids[start:start + 256, None] == ids] = -np.inf
         last = max(0, len(ids) - k)
+        block_wanted, block_floors = wanted[start:start + 256], floors[start:start + 256]
         slack = 1e-12 * longest * np.sqrt((block ** 2).sum(axis=1)) * len(block[0])
-        least = np.partition(rough, last, axis=1)[:, last] - slack
-        for query_id, query, row, bound in zip(query_ids[start:start + 256], block, rough, least):
+        least = np.maximum(np.partition(rough, last, axis=1)[:, last], block_floors) - slack
+        for query_id, query, row, bound, most, floor in zip(query_ids[start:start + 256], block, rough, least, block_wanted, block_floors):
             at = np.flatnonzero((row >= bound) & (row > -np.inf))
             score = (vectors[at] * query).sum(axis=1)
-            best = np.argsort(-score, kind="stable")[:k]
-            found.append((np.full(len(best), query_id), ids[at[best]], score[best]))
-    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+            ranked = np.argsort(-score, kind="stable")[:k]
+            best = ranked[:most][score[ranked[:most]] >= floor]
+            more = (np.arange(len(best)) == most - 1) & (len(ranked) > most)
+            found.append((np.full(len(best), query_id), ids[at[best]], score[best], more))
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score", "more"), map(np.concatenate, zip(*found)))))
 
 
 def by_length(batch: pd.Series, work: Callable[[int, np.ndarray], Iterable]) -> pd.Series:
@@ -198,7 +207,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_col: str =
         return by_length(batch, visits)
 
     asked = stored(rows.where(is_query).withColumn("visits", visited("vector")), "vector-queries").withColumn(
-        "bucket", F.explode("visits")).drop("visits")
+        "wanted", F.least(F.lit(k), F.ceil(SHARES * k / F.size("visits"))).cast("int")).withColumn("bucket", F.explode("visits")).drop("visits")
     # Buckets with many vectors or many queries are split, so that a group stays bounded.
     pieces = lambda df, name: df.groupBy("dims", "bucket").agg(F.ceil(F.count("*") / bucket_rows).cast("int").alias(name))
     cuts = pieces(index, "parts").join(pieces(asked, "blocks"), ["dims", "bucket"])
@@ -208,16 +217,27 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_col: str =
     held = index.join(cuts, ["dims", "bucket"]).withColumn("part", dealt("parts")).withColumn("block", every("blocks"))
     sent = asked.join(cuts, ["dims", "bucket"]).withColumn("part", every("parts")).withColumn("block", dealt("blocks"))
 
-    def search(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+    def search(key: tuple, own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         if own.empty or others.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return search_bucket(own["vec_id"].to_numpy(), np.stack(own["vector"]), others["vec_id"].to_numpy(),
-                             np.stack(others["vector"]), k)
+            return pd.DataFrame({c.split()[0]: [] for c in FOUND.split(", ")})
+        return search_bucket(own["vec_id"].to_numpy(), np.stack(own["vector"]), others["vec_id"].to_numpy(), np.stack(others["vector"]),
+                             k, own["wanted"].to_numpy(), own["floor"].to_numpy()).assign(bucket=key[1], part=key[2])
+
+    def searched(queries: DataFrame) -> DataFrame:
+        return queries.select(*keys, "vec_id", "vector", "wanted", "floor").groupBy(keys).cogroup(
+            held.select(*keys, "vec_id", "vector").groupBy(keys)).applyInPandas(search, FOUND)
 
-    columns = [*keys, "vec_id", "vector"]
-    found = sent.select(columns).groupBy(keys).cogroup(held.select(columns).groupBy(keys)).applyInPandas(
-        search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    # Several tables may find the same vector.
-    return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        # Several tables may find the same vector.
+        return found.select("query_id", "vec_id", "score").distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+    # The answers are spread over the visited buckets, so each first returns its share of them.  The k-th best of these is a
+    # floor for the rest: only buckets whose share ends above it are asked again.
+    first = stored(searched(sent.withColumn("floor", F.lit(float("-inf")))), "vector-shares")
+    floors = ranked(first).where(F.col("rank") == k).select("query_id", F.col("score").alias("least"))
+    unfinished = first.where("more").join(floors, "query_id", "left").where("least IS NULL OR score >= least").select(
+        F.col("query_id").alias("vec_id"), "bucket", "part", F.coalesce("least", F.lit(float("-inf"))).alias("floor")).distinct()
+    again = searched(sent.withColumn("wanted", F.lit(k)).join(unfinished, ["vec_id", "bucket", "part"]))
+    return ranked(first.unionByName(again)).select("query_id", "rank", "vec_id", "score")

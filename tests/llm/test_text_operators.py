@@ -262,6 +262,14 @@ def test_equal_vectors_answer_by_smallest_id(spark):
     assert answers == {0: [3, 6, 9, 12, 15], 3: [0, 6, 9, 12, 15], 300: [0, 3, 6, 9, 12]}
 
 
+def test_buckets_return_only_what_is_asked_of_them():
+    vectors = np.array([[float(i)] for i in (1, 5, 3, 4, 2, 5)])
+    found = neighbours.search_bucket(np.array([100, 101, 102, 103]), np.ones((4, 1)), np.arange(6), vectors, 4,
+                                     np.array([2, 4, 4, 1]), np.array([-np.inf, 4.0, 6.0, 5.0]))
+    assert list(found.itertuples(index=False, name=None)) == [
+        (100, 1, 5.0, False), (100, 5, 5.0, True), (101, 1, 5.0, False), (101, 5, 5.0, False), (101, 3, 4.0, False), (103, 1, 5.0, True)]
+
+
 def test_few_vectors_all_answer(spark):
     vectors = np.random.default_rng(10).standard_normal((15, 16))
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
