@@ -16,8 +16,8 @@ from dataclasses import dataclass
 import numpy as np
 
 MAX_ITER = 50
-# Models estimated side by side.
-TOGETHER = 64
+# Models estimated side by side; the arrays of more would not fit into a core's cache.
+TOGETHER = 16
 # Days whose errors are solved together.
 BLOCK = 32
 # The widest orders of a usual search: AR, MA, seasonal AR and MA, and an intercept.
@@ -72,13 +72,16 @@ class Fit:
 class _Recurrence:
     """The recurrence ``m(B) e = u`` of several models, solved for many series ``u`` of each.
 
-    Blocks of days are solved as if no error came before them.  What the last
-    errors of a block add to later ones is then passed on over one, two, four
-    blocks and so on, so that a long series takes few steps.
+    Blocks of days are solved as if no error came before them.  The last errors
+    of each block are then corrected from block to block, and what they add to
+    the days of the next block follows for all blocks at once.
     """
 
-    def __init__(self, ma: np.ndarray, sma: np.ndarray, s: int, size: int, blocks: int) -> None:
+    def __init__(self, ma: np.ndarray, sma: np.ndarray, s: int, size: int) -> None:
         n, q, back = len(ma), ma.shape[1], ma.shape[1] + s * sma.shape[1]
+        if not back:
+            self.within = self.carried = np.zeros((n, 0, size))
+            return
         m = np.zeros((n, back + 2))
         m[:, 0], m[:, 1:q + 1] = 1.0, ma
         for i in range(sma.shape[1], 0, -1):
@@ -93,23 +96,25 @@ class _Recurrence:
         # An error reaches the days up to ``back`` later; the last place of m is zero.
         self.carried = -m[:, np.minimum(day + back - np.arange(back)[:, None], back + 1)] @ self.within
 
-        self.onward = [self.carried[:, :, size - back:]]
-        while 2 << len(self.onward) - 1 < blocks:
-            self.onward.append(self.onward[-1] @ self.onward[-1])
-
     def of(self, at: np.ndarray) -> _Recurrence:
         some = copy(self)
-        some.within, some.carried, some.onward = self.within[at], self.carried[at], [o[at] for o in self.onward]
+        some.within, some.carried = self.within[at], self.carried[at]
         return some
 
     def solved(self, u: np.ndarray) -> np.ndarray:
         """``e`` for ``u``, by model, series and day."""
         n, back, size = self.carried.shape
-        e = (u.reshape(n, -1, size) @ self.within).reshape(n, u.shape[1], -1, size)
-        last = e[..., size - back:].copy()
-        for i, onward in enumerate(self.onward):
-            last[:, :, 1 << i:] += last[:, :, :-(1 << i)] @ onward[:, None]
-        e[:, :, 1:] += last[:, :, :-1] @ self.carried[:, None]
+        if not back:
+            return u
+        e = u.reshape(n, -1, size) @ self.within
+        ends = e.reshape(n, u.shape[1], -1, size)[..., size - back:]
+        # By block first, so that each step works on one piece of memory.
+        last, onward = ends.transpose(2, 0, 1, 3).copy(), self.carried[:, :, size - back:].copy()
+        for before, block in zip(last, last[1:]):
+            block += before @ onward
+        earlier = np.zeros(ends.shape)
+        earlier[:, :, 1:] = last[:-1].transpose(1, 2, 0, 3)
+        e += earlier.reshape(n, -1, back) @ self.carried
         return e.reshape(u.shape)
 
 
@@ -127,9 +132,9 @@ class _Pool:
         p, q, P, Q, _ = self.widest
         self.reach, self.block = p + s * P, max(BLOCK, q + s * Q)
         self.days = math.ceil(max(p.n_used for p in same) / self.block) * self.block
-        self.cuts, k = np.cumsum(self.widest)[:-1], self.widest.sum()
+        self.kinds, k = np.repeat(np.arange(5), self.widest), self.widest.sum()
         self.owners: list = []
-        self.w, self.after = np.zeros((0, self.reach + self.days)), np.zeros((0, self.days), bool)
+        self.w, self.used = np.zeros((0, self.reach + self.days)), np.zeros(0, int)
         self.free, self.x, self.trial = np.zeros((0, k), bool), np.zeros((0, k)), np.zeros((0, k))
         self.hess, self.g = np.zeros((0, k, k)), np.zeros((0, k))
         # Squared error, damping, steps taken (-1: not even the starting point), refusals in a row, tolerance.
@@ -152,7 +157,7 @@ class _Pool:
         free = np.concatenate([np.arange(most) < own[:, None] for most, own in zip(self.widest, orders.T)], axis=1)
         x[:, -1] = np.where(free[:, -1], w[:, self.reach:].sum(axis=1) / used, 0.0)
         self.owners += owners
-        new = {"w": w, "after": np.arange(self.days) >= used[:, None], "free": free, "x": x, "trial": x,
+        new = {"w": w, "used": used, "free": free, "x": x, "trial": x,
                "hess": np.zeros((n, k, k)), "g": np.zeros((n, k)),
                "facts": np.array([[math.inf, 1e-3, -1, 0, p.tolerance] for p in problems])}
         for name, rows in new.items():
@@ -175,15 +180,22 @@ class _Pool:
         if len(at):
             jac = self._slopes(e[at], at, recurrence.of(at))
             going[at] = np.maximum(jac.max(axis=(1, 2)), -jac.min(axis=(1, 2))) <= EXPLODED
-            self.hess[at], self.g[at] = jac @ jac.swapaxes(1, 2), (jac @ e[at][..., None])[..., 0]
+            columns = np.flatnonzero(self.free.any(axis=0))
+            self.hess[np.ix_(at, columns, columns)] = jac @ jac.swapaxes(1, 2)
+            self.g[np.ix_(at, columns)] = (jac @ e[at][..., None])[..., 0]
         done = [(self.owners[i], self.x[i, self.free[i]].tolist(), float(sse[i])) for i in np.flatnonzero(~going)]
         if done:
             self.owners = [owner for owner, on in zip(self.owners, going) if on]
-            for name in ("w", "after", "free", "x", "hess", "g", "facts"):
+            for name in ("w", "used", "free", "x", "hess", "g", "facts"):
                 setattr(self, name, getattr(self, name)[going])
         self.trial = self.x + _steps(self.hess, self.g, self.facts[:, 1], self.free)
         return done
 
+    def _parts(self, x: np.ndarray) -> list[np.ndarray]:
+        """The coefficients ``x`` by kind, without those that no model of the pool has."""
+        columns = self.free.any(axis=0)
+        return np.split(x[:, columns], np.cumsum(np.bincount(self.kinds[columns], minlength=5))[:-1], axis=1)
+
     def _filtered(self, w: np.ndarray, coefs: np.ndarray, step: int, before: int) -> np.ndarray:
         """``w - c_1 B^step w - ...`` from ``before`` days ahead of the first scored day."""
         end = w.shape[1]
@@ -195,39 +207,43 @@ class _Pool:
 
     def _errors(self) -> tuple[np.ndarray, np.ndarray, _Recurrence]:
         """One-step errors with the coefficients to try, and their squared sums (infinite if they explode)."""
-        ar, ma, sar, sma, constant = np.split(self.trial, self.cuts, axis=1)
-        recurrence = _Recurrence(ma, sma, self.s, self.block, self.days // self.block)
-        u = self._filtered(self._filtered(self.w, sar, self.s, ar.shape[1]), ar, 1, 0) - constant
+        ar, ma, sar, sma, constant = self._parts(self.trial)
+        recurrence = _Recurrence(ma, sma, self.s, self.block)
+        u = self._filtered(self._filtered(self.w, sar, self.s, ar.shape[1]), ar, 1, 0) - constant.sum(axis=1, keepdims=True)
         e = recurrence.solved(u[:, None])[:, 0]
-        e[self.after] = 0.0
+        for own, used in zip(e, self.used):
+            own[used:] = 0.0
         sound = np.maximum(e.max(axis=1), -e.min(axis=1)) <= EXPLODED
         return e, np.where(sound, np.einsum("an,an->a", e, e), np.inf), recurrence
 
     def _slopes(self, e: np.ndarray, at: np.ndarray, recurrence: _Recurrence) -> np.ndarray:
         """How each error of the models ``at`` changes with each coefficient: by model, coefficient and day."""
-        ar, ma, sar, sma, _ = np.split(self.x[at], self.cuts, axis=1)
-        w, n, s, p, P = self.w[at], self.days, self.s, ar.shape[1], sar.shape[1]
-        u = np.empty((len(at), p + P + 3, n))
-        seasonal, daily = self._filtered(w, sar, s, p), self._filtered(w, ar, 1, s * P)
-        for i in range(p):
-            u[:, i] = -seasonal[:, p - 1 - i:p - 1 - i + n]
-        for i in range(P):
-            u[:, p + i] = -daily[:, s * (P - 1 - i):s * (P - 1 - i) + n]
-        u[:, -3] = -1.0
+        ar, ma, sar, sma, constant = self._parts(self.x[at])
+        w, n, s, (p, q, P, Q, c) = self.w[at], self.days, self.s, [part.shape[1] for part in (ar, ma, sar, sma, constant)]
         # Moving-average slopes are one solved series each, at different lags.
-        for row, coefs, lag in ((-2, sma, s), (-1, ma, 1)):
-            u[:, row] = -e
-            for i, c in enumerate(coefs.T, start=1):
-                u[:, row, lag * i:] -= c[:, None] * e[:, :max(0, n - lag * i)]
-        solved, out = recurrence.solved(u), np.zeros((len(at), self.x.shape[1], n))
-        parts = np.split(out, self.cuts, axis=1)
-        parts[0][:], parts[2][:], parts[4][:] = solved[:, :p], solved[:, p:p + P], solved[:, -3:-2]
-        for part, series, lag in ((parts[1], solved[:, -2], 1), (parts[3], solved[:, -1], s)):
-            for i in range(1, part.shape[1] + 1):
-                part[:, i - 1, lag * i:] = series[:, :max(0, n - lag * i)]
-        out[~self.free[at]] = 0.0
-        for own, after in zip(out, self.after[at]):
-            own[:, after] = 0.0
+        moving = [m for m in ((1, 1, sma, s), (3, s, ma, 1)) if (q, Q)[m[0] // 2]]
+        u = np.full((len(at), p + P + c + len(moving), n), -1.0)
+        if p:
+            seasonal = self._filtered(w, sar, s, p)
+            for i in range(p):
+                np.negative(seasonal[:, p - 1 - i:p - 1 - i + n], out=u[:, i])
+        if P:
+            daily = self._filtered(w, ar, 1, s * P)
+            for i in range(P):
+                np.negative(daily[:, s * (P - 1 - i):s * (P - 1 - i) + n], out=u[:, p + i])
+        for row, (_, _, coefs, lag) in enumerate(moving, start=p + P + c):
+            np.negative(e, out=u[:, row])
+            for i, coef in enumerate(coefs.T, start=1):
+                u[:, row, lag * i:] -= coef[:, None] * e[:, :max(0, n - lag * i)]
+        solved, out = recurrence.solved(u), np.zeros((len(at), p + q + P + Q + c, n))
+        parts = np.split(out, np.cumsum((p, q, P, Q)), axis=1)
+        parts[0][:], parts[2][:], parts[4][:] = solved[:, :p], solved[:, p:p + P], solved[:, p + P:p + P + c]
+        for row, (kind, lag, _, _) in enumerate(moving, start=p + P + c):
+            for i in range(1, parts[kind].shape[1] + 1):
+                parts[kind][:, i - 1, lag * i:] = solved[:, row, :max(0, n - lag * i)]
+        out[~self.free[at][:, self.free.any(axis=0)]] = 0.0
+        for own, used in zip(out, self.used[at]):
+            own[:, used:] = 0.0
         return out
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorcast.operators import arima_math, evaluation, modelling, series
+from sensorcast.operators import arima_fits, arima_math, evaluation, modelling, series
 
 D = dt.date
 
@@ -121,3 +121,11 @@ def test_models_fitted_side_by_side_equal_those_fitted_alone():
         assert found.params == pytest.approx(alone.params, abs=1e-5) and found.aic == pytest.approx(alone.aic)
         e = arima_math.residuals(problem.y, *arima_math.polynomials(found.params, problem.order, problem.seasonal_order))
         assert found.sigma2 == pytest.approx(e @ e / found.n_used)
+
+
+def test_slopes_are_worked_out_only_for_coefficients_in_use():
+    problems = [arima_fits.Problem(np.random.default_rng(i).standard_normal(90).cumsum(), (1, 1, i), (0, 0, 0, 7)) for i in (0, 1)]
+    pool = arima_fits._Pool(problems)
+    pool.add([0, 1], problems)
+    errors, _, recurrence = pool._errors()
+    assert pool._slopes(errors, np.arange(2), recurrence).shape[:2] == (2, 2)
