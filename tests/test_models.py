@@ -3,7 +3,9 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from sensorcast.operators import arima_fits, arima_math, evaluation, modelling, series
@@ -129,3 +131,17 @@ def test_slopes_are_worked_out_only_for_coefficients_in_use():
     pool.add([0, 1], problems)
     errors, _, recurrence = pool._errors()
     assert pool._slopes(errors, np.arange(2), recurrence).shape[:2] == (2, 2)
+
+
+def test_series_are_dealt_to_enough_groups_to_keep_cores_busy(spark):
+    def place(rows, _):
+        yield from ()
+        return pd.DataFrame([{"city": rows["city"].iloc[0], "task": TaskContext.get().partitionId()}])
+
+    series_rows = spark.range(300).select(F.col("id").cast("string").alias("city"), F.lit(1.0).alias("value"))
+    spark.conf.set("sensorcast.model.partitions", "16")  # two cores' worth
+    try:
+        placed = modelling.fit_in_groups(series_rows, None, ["city"], place, "city string, task int").collect()
+    finally:
+        spark.conf.unset("sensorcast.model.partitions")
+    assert len({r.city for r in placed}) == 300 and len({r.task for r in placed}) > 4
