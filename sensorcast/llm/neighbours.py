@@ -210,7 +210,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_col: str =
         "wanted", F.least(F.lit(k), F.ceil(SHARES * k / F.size("visits"))).cast("int")).withColumn("bucket", F.explode("visits")).drop("visits")
     # Buckets with many vectors or many queries are split, so that a group stays bounded.
     pieces = lambda df, name: df.groupBy("dims", "bucket").agg(F.ceil(F.count("*") / bucket_rows).cast("int").alias(name))
-    cuts = pieces(index, "parts").join(pieces(asked, "blocks"), ["dims", "bucket"])
+    cuts = stored(pieces(index, "parts").join(pieces(asked, "blocks"), ["dims", "bucket"]).coalesce(1), "vector-cuts")
     dealt = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     keys = ["dims", "bucket", "part", "block"]
